@@ -78,9 +78,9 @@ def compare_periods(metrics: DataFrame, offset: int = 1, dims=DIMS) -> DataFrame
         "*",
         (F.col("n") - F.col("prev_n")).alias("n_diff"),
         (F.col("amt") - F.col("prev_amt")).cast("decimal(31,2)").alias("amt_diff"),
-        F.when(F.col("prev_amt") != 0, F.try_divide(F.col("amt"), F.col("prev_amt")))
-        .cast("double")
-        .alias("amt_ratio"),
+        F.when(
+            F.col("prev_amt") != 0, F.col("amt").cast("double") / F.col("prev_amt").cast("double")
+        ).alias("amt_ratio"),
     )
 
 
@@ -269,3 +269,172 @@ def check_authorized_types(fact: DataFrame, rule_map: DataFrame) -> DataFrame:
     keys = ["bank_account", "inout_type_code", "category_l1_code", "category_l2_code"]
     enabled = rule_map.filter(F.col("enabled") == 1).select(*keys).distinct()
     return join_small(current_rows(fact).select("txn_id", *keys), enabled, keys, "left_anti")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Reference statements of the checks above over a table named txn_fact (and
+# account_rules), used by the tests to check the Spark plans.
+
+_G = ("bank_account", "inout_type_code", "category_l1_code", "category_l2_code", "currency")
+_GS = ", ".join(_G)
+_AMT_SQL = "coalesce(expense_amt, 0) + coalesce(income_amt, 0)"
+
+
+def _same_groups(a: str, b: str, cols=_G) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
+
+PERIOD_METRICS_SQL = f"""
+SELECT {_GS}, date_trunc('month', biz_date)::DATE AS month,
+       CAST(sum({_AMT_SQL}) AS DECIMAL(30,2)) AS amt, count(*)::BIGINT AS n,
+       CAST(sum({_AMT_SQL}) AS DOUBLE) / count(*) AS mean
+FROM txn_fact WHERE is_current = 1 AND biz_date IS NOT NULL
+GROUP BY {_GS}, date_trunc('month', biz_date)::DATE
+"""
+
+
+def _compare_sql(offset: int) -> str:
+    coalesced = ", ".join(f"coalesce(c.{g}, p.{g}) AS {g}" for g in _G)
+    return f"""
+WITH m AS ({PERIOD_METRICS_SQL}),
+p AS (SELECT {_GS}, (month + INTERVAL {offset} MONTH)::DATE AS month, n AS prev_n, amt AS prev_amt FROM m),
+j AS (
+  SELECT {coalesced}, coalesce(c.month, p.month) AS month,
+         coalesce(c.n, 0)::BIGINT AS n, coalesce(p.prev_n, 0)::BIGINT AS prev_n,
+         CAST(coalesce(c.amt, 0) AS DECIMAL(30,2)) AS amt, CAST(coalesce(p.prev_amt, 0) AS DECIMAL(30,2)) AS prev_amt
+  FROM m c FULL OUTER JOIN p ON {_same_groups('c', 'p')} AND c.month = p.month
+)
+SELECT *, n - prev_n AS n_diff, CAST(amt - prev_amt AS DECIMAL(31,2)) AS amt_diff,
+       CASE WHEN prev_amt <> 0 THEN CAST(amt AS DOUBLE) / CAST(prev_amt AS DOUBLE) END AS amt_ratio
+FROM j
+WHERE month >= (SELECT (min(month) + INTERVAL {offset} MONTH)::DATE FROM m)
+  AND month <= (SELECT max(month) FROM m)
+"""
+
+
+COMPARE_PERIODS_SQL = _compare_sql(1)
+CHECK_COUNT_SPIKE_SQL = (
+    f"SELECT {_GS}, month, n, prev_n FROM ({COMPARE_PERIODS_SQL}) WHERE n > 2 * prev_n AND n - prev_n > 10"
+)
+CHECK_AMOUNT_SWING_SQL = (
+    f"SELECT {_GS}, month, amt, prev_amt FROM ({COMPARE_PERIODS_SQL}) WHERE abs(amt - prev_amt) * 2 > abs(prev_amt)"
+)
+CHECK_YEAR_OVER_YEAR_SQL = (
+    f"SELECT {_GS}, month, amt, prev_amt FROM ({_compare_sql(12)}) WHERE abs(amt - prev_amt) * 2 > abs(prev_amt)"
+)
+
+_TRAILING_SQL = f"""
+WITH m AS ({PERIOD_METRICS_SQL})
+SELECT c.{', c.'.join(_G)}, c.month, c.amt,
+       count(p.amt)::BIGINT AS base_months, sum(p.amt) AS base_sum,
+       CAST(sum(p.amt) AS DOUBLE) / count(p.amt) AS base_mean, stddev_samp(CAST(p.amt AS DOUBLE)) AS base_sd
+FROM m c LEFT JOIN m p ON {_same_groups('c', 'p')}
+  AND p.month >= (c.month - INTERVAL 6 MONTH)::DATE AND p.month < c.month
+GROUP BY ALL
+"""
+
+CHECK_ABNORMAL_GROWTH_SQL = f"""
+SELECT {_GS}, month, amt, base_months, base_mean FROM ({_TRAILING_SQL})
+WHERE base_months >= 3 AND amt * base_months > 2 * base_sum
+"""
+
+CHECK_VOLATILITY_SQL = f"""
+SELECT {_GS}, month, amt, base_mean, base_sd FROM ({_TRAILING_SQL})
+WHERE base_months >= 3 AND base_sd <> 0 AND abs(CAST(amt AS DOUBLE) - base_mean) > 3 * base_sd
+"""
+
+CHECK_TREND_SQL = f"""
+WITH m AS ({PERIOD_METRICS_SQL}),
+s AS (
+  SELECT c.{', c.'.join(_G)}, c.month, c.amt, p1.amt AS a1, p2.amt AS a2, p3.amt AS a3
+  FROM m c
+  JOIN m p1 ON {_same_groups('c', 'p1')} AND p1.month = (c.month - INTERVAL 1 MONTH)::DATE
+  JOIN m p2 ON {_same_groups('c', 'p2')} AND p2.month = (c.month - INTERVAL 2 MONTH)::DATE
+  JOIN m p3 ON {_same_groups('c', 'p3')} AND p3.month = (c.month - INTERVAL 3 MONTH)::DATE
+)
+SELECT {_GS}, month, CASE WHEN amt > a1 THEN 'UP' ELSE 'DOWN' END AS direction FROM s
+WHERE (amt > a1 AND a1 > a2 AND a2 > a3) OR (amt < a1 AND a1 < a2 AND a2 < a3)
+"""
+
+CHECK_THRESHOLD_SQL = """
+SELECT txn_id, bank_account, currency, biz_date,
+       CAST(greatest(coalesce(expense_amt, 0), coalesce(income_amt, 0)) AS DECIMAL(20,2)) AS amount
+FROM txn_fact WHERE is_current = 1 AND greatest(coalesce(expense_amt, 0), coalesce(income_amt, 0)) > 490000.00
+"""
+
+CHECK_TRANSFER_PAIRS_SQL = """
+WITH g AS (
+  SELECT allocation_match, currency, count(*)::BIGINT AS legs,
+    count(*) FILTER (WHERE coalesce(expense_amt, 0) > 0 AND NOT coalesce(income_amt, 0) > 0) AS e_legs,
+    count(*) FILTER (WHERE coalesce(income_amt, 0) > 0 AND NOT coalesce(expense_amt, 0) > 0) AS i_legs,
+    CAST(sum(coalesce(expense_amt, 0)) AS DECIMAL(30,2)) AS expense_total,
+    CAST(sum(coalesce(income_amt, 0)) AS DECIMAL(30,2)) AS income_total
+  FROM txn_fact WHERE is_current = 1 AND allocation_match IS NOT NULL GROUP BY allocation_match, currency
+)
+SELECT allocation_match, currency,
+  CASE WHEN NOT (legs = 2 AND e_legs = 1 AND i_legs = 1) THEN 'UNPAIRED' ELSE 'AMOUNT_MISMATCH' END AS status,
+  legs, expense_total, income_total
+FROM g WHERE NOT (legs = 2 AND e_legs = 1 AND i_legs = 1) OR expense_total <> income_total
+"""
+
+CHECK_AUTHORIZED_TYPES_SQL = """
+SELECT txn_id, bank_account, inout_type_code, category_l1_code, category_l2_code FROM txn_fact f
+WHERE is_current = 1 AND NOT EXISTS (
+  SELECT 1 FROM account_rules r WHERE r.enabled = 1 AND r.bank_account = f.bank_account
+    AND r.inout_type_code = f.inout_type_code AND r.category_l1_code = f.category_l1_code
+    AND r.category_l2_code = f.category_l2_code)
+"""
+
+HISTORY_BASELINE_SQL = f"""
+SELECT {_GS}, CAST(sum({_AMT_SQL}) AS DECIMAL(30,2)) AS total_amt, count(*)::BIGINT AS n,
+       count(DISTINCT date_trunc('month', biz_date))::BIGINT AS active_months
+FROM txn_fact WHERE is_current = 1 AND biz_date < DATE '2024-09-01' GROUP BY {_GS}
+"""
+
+
+def _current_month_sql() -> str:
+    from ledgerlens.operators.warehouse import INCOMING_ROWS_SQL
+
+    nonnull = " AND ".join(f"{g} IS NOT NULL" for g in _G)
+    return (
+        f"SELECT * FROM ({INCOMING_ROWS_SQL}) WHERE biz_date BETWEEN DATE '2024-09-01' AND DATE '2024-09-30' AND {nonnull}"
+    )
+
+
+_CURRENT_GROUPS_SQL = f"""
+SELECT {_GS}, count(*)::BIGINT AS n, CAST(sum({_AMT_SQL}) AS DECIMAL(30,2)) AS amt
+FROM ({_current_month_sql()}) GROUP BY {_GS}
+"""
+
+DIFF_NEW_GROUPS_SQL = f"""
+SELECT c.* FROM ({_CURRENT_GROUPS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM ({HISTORY_BASELINE_SQL}) b WHERE {_same_groups('b', 'c')})
+"""
+
+DIFF_AMOUNTS_SQL = f"""
+SELECT c.{', c.'.join(_G)}, c.amt, b.total_amt, b.active_months
+FROM ({_CURRENT_GROUPS_SQL}) c JOIN ({HISTORY_BASELINE_SQL}) b ON {' AND '.join(f'b.{g} = c.{g}' for g in _G)}
+WHERE abs(c.amt * b.active_months - b.total_amt) * 2 > abs(b.total_amt)
+"""
+
+_K3 = ("inout_type_code", "category_l1_code", "category_l2_code")
+_K3S = ", ".join(_K3)
+
+DIFF_TYPE_MIX_SQL = f"""
+WITH cur_rows AS ({_current_month_sql()}),
+hist_rows AS (SELECT * FROM txn_fact WHERE is_current = 1 AND biz_date < DATE '2024-09-01'),
+cur AS (SELECT bank_account, {_K3S}, count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY bank_account) AS cur_share
+        FROM cur_rows GROUP BY bank_account, {_K3S}),
+hist AS (SELECT bank_account, {_K3S}, count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY bank_account) AS hist_share
+         FROM hist_rows GROUP BY bank_account, {_K3S}),
+accts AS (SELECT bank_account FROM cur INTERSECT SELECT bank_account FROM hist),
+j AS (
+  SELECT coalesce(c.bank_account, h.bank_account) AS bank_account,
+         {', '.join(f'coalesce(c.{k}, h.{k}) AS {k}' for k in _K3)},
+         CAST(coalesce(c.cur_share, 0) AS DOUBLE) AS cur_share, CAST(coalesce(h.hist_share, 0) AS DOUBLE) AS hist_share
+  FROM (SELECT * FROM cur WHERE bank_account IN (SELECT bank_account FROM accts)) c
+  FULL OUTER JOIN (SELECT * FROM hist WHERE bank_account IN (SELECT bank_account FROM accts)) h
+  ON c.bank_account IS NOT DISTINCT FROM h.bank_account AND {' AND '.join(f'c.{k} IS NOT DISTINCT FROM h.{k}' for k in _K3)}
+)
+SELECT * FROM j WHERE abs(cur_share - hist_share) > 0.2
+"""

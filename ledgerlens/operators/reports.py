@@ -364,3 +364,225 @@ def late_rows(rows: DataFrame, batches: DataFrame, min_months: int = 1) -> DataF
     return j.withColumn("months_late", (month_no("uploaded_at") - month_no("biz_date")).cast("int")).filter(
         F.col("months_late") > min_months
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Reference statements of the reports over tables named as the inputs, used by
+# the tests to check the Spark jobs.
+
+_AMT_SQL = "coalesce(expense_amt, 0) + coalesce(income_amt, 0)"
+
+
+def _issues_sql() -> str:
+    from ledgerlens.operators.precheck import PRECHECK_UPLOADS_SQL
+
+    return PRECHECK_UPLOADS_SQL
+
+
+_ONE_ROW_SQL = "(SELECT DISTINCT ON (batch_id, source_file, source_row_num) * FROM upload_rows)"
+
+ISSUE_DETAILS_SQL = f"""
+SELECT i.batch_id, i.source_file, i.issue_seq, i.row_num,
+  CASE WHEN length(r.bank_account) > 4 THEN repeat('*', length(r.bank_account) - 4) || right(r.bank_account, 4)
+       ELSE repeat('*', length(r.bank_account)) END AS account_masked,
+  r.biz_date, r.inout_type_name, i.rule_id, i.message, i.suggestion
+FROM ({_issues_sql()}) i LEFT JOIN {_ONE_ROW_SQL} r
+  ON r.batch_id = i.batch_id AND r.source_file = i.source_file AND r.source_row_num = i.row_num
+"""
+
+SUGGEST_CATEGORIES_SQL = f"""
+SELECT i.batch_id, i.source_file, i.row_num, r.bank_account, a.allowed
+FROM ({_issues_sql()}) i LEFT JOIN {_ONE_ROW_SQL} r
+  ON r.batch_id = i.batch_id AND r.source_file = i.source_file AND r.source_row_num = i.row_num
+LEFT JOIN (
+  SELECT bank_account, array_to_string(list_sort(list(DISTINCT concat_ws('/', inout_type_name, category_l1_name, category_l2_name))), ';') AS allowed
+  FROM account_whitelist GROUP BY bank_account
+) a ON a.bank_account = r.bank_account
+WHERE i.rule_id = 'ACCOUNT_CATEGORY_MAP'
+"""
+
+
+def _duck_part(c: str) -> str:
+    from ledgerlens.operators.precheck import _duckdb_lenient_amount
+
+    v = _duckdb_lenient_amount(c)
+    return f"(CASE WHEN isinf({v}) OR {v} < 0 THEN 0.0 ELSE {v} END)"
+
+
+def _rule_summary_sql() -> str:
+    from ledgerlens.operators.field_rules import _trim
+
+    return f"""
+SELECT i.rule_id, upper({_trim('r.currency')}) AS currency, count(*)::BIGINT AS anomalies,
+  sum(CASE WHEN i.row_num > 0 THEN {_duck_part('r.expense_amt')} + {_duck_part('r.income_amt')} ELSE 0.0 END) AS affected_amt,
+  max(i.level) AS severity
+FROM ({_issues_sql()}) i LEFT JOIN {_ONE_ROW_SQL} r
+  ON r.batch_id = i.batch_id AND r.source_file = i.source_file AND r.source_row_num = i.row_num
+GROUP BY ALL
+"""
+
+
+RULE_SUMMARY_SQL = _rule_summary_sql()
+
+BATCH_QUALITY_SCORECARD_SQL = f"""
+SELECT i.batch_id, i.rule_id, count(*)::BIGINT AS issues, r.rows, count(*) / r.rows AS issue_rate
+FROM ({_issues_sql()}) i LEFT JOIN (SELECT batch_id, count(*)::BIGINT AS rows FROM upload_rows GROUP BY batch_id) r
+  USING (batch_id)
+WHERE i.row_num > 0 GROUP BY i.batch_id, i.rule_id, r.rows
+"""
+
+WHITELIST_COVERAGE_SQL = """
+WITH listed AS (SELECT DISTINCT bank_account, inout_type_name, category_l1_name, category_l2_name FROM account_whitelist),
+used AS (
+  SELECT bank_account, inout_type_name, category_l1_name, category_l2_name, count(*)::BIGINT AS uses
+  FROM upload_rows WHERE bank_account IN (SELECT bank_account FROM listed) GROUP BY ALL
+)
+SELECT coalesce(u.bank_account, l.bank_account) AS bank_account,
+  coalesce(u.inout_type_name, l.inout_type_name) AS inout_type_name,
+  coalesce(u.category_l1_name, l.category_l1_name) AS category_l1_name,
+  coalesce(u.category_l2_name, l.category_l2_name) AS category_l2_name,
+  CASE WHEN u.uses IS NULL THEN 'UNUSED' ELSE 'UNLISTED' END AS status, coalesce(u.uses, 0)::BIGINT AS uses
+FROM used u FULL OUTER JOIN listed l
+  ON u.bank_account IS NOT DISTINCT FROM l.bank_account AND u.inout_type_name IS NOT DISTINCT FROM l.inout_type_name
+  AND u.category_l1_name IS NOT DISTINCT FROM l.category_l1_name AND u.category_l2_name IS NOT DISTINCT FROM l.category_l2_name
+WHERE u.uses IS NULL OR l.bank_account IS NULL
+"""
+
+DORMANT_ACCOUNTS_SQL = """
+WITH cur AS (SELECT * FROM txn_fact WHERE is_current = 1 AND biz_date IS NOT NULL),
+lim AS (SELECT (date_trunc('month', max(biz_date)) - INTERVAL 5 MONTH)::DATE AS lo FROM cur)
+SELECT a.bank_account, (SELECT max(biz_date) FROM cur WHERE cur.bank_account = a.bank_account) AS last_date
+FROM (SELECT DISTINCT bank_account FROM account_rules) a
+WHERE NOT EXISTS (SELECT 1 FROM cur, lim WHERE cur.bank_account = a.bank_account AND cur.biz_date >= lim.lo)
+"""
+
+
+def _upload_lag_sql() -> str:
+    from ledgerlens.operators.field_rules import duckdb_parse_date
+
+    return f"""
+WITH up AS (SELECT DISTINCT u.source_file, u.batch_id, b.uploaded_at, b.company_name
+            FROM upload_rows u JOIN upload_batches b USING (batch_id)),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY uploaded_at, batch_id) AS k FROM up) WHERE k = 1),
+m AS (
+  SELECT f.source_file, date_trunc('month', {duckdb_parse_date('r.biz_date')})::DATE AS m, count(*) AS c
+  FROM upload_rows r JOIN first f ON r.batch_id = f.batch_id AND r.source_file = f.source_file
+  WHERE {duckdb_parse_date('r.biz_date')} IS NOT NULL GROUP BY ALL
+),
+mode AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY c DESC, m DESC) AS k FROM m) WHERE k = 1),
+lags AS (
+  SELECT f.company_name, (CAST(f.uploaded_at AS DATE) - (mode.m + INTERVAL 1 MONTH)::DATE)::INTEGER AS lag_days
+  FROM first f JOIN mode USING (source_file)
+)
+SELECT company_name, count(*)::BIGINT AS files, min(lag_days) AS min_lag,
+       CAST(quantile_cont(lag_days, 0.5) AS DOUBLE) AS median_lag, max(lag_days) AS max_lag
+FROM lags GROUP BY company_name
+"""
+
+
+UPLOAD_LAG_STATS_SQL = _upload_lag_sql()
+
+MISSING_MONTHLY_FILES_SQL = """
+WITH have AS (SELECT DISTINCT company_name, date_trunc('month', biz_date)::DATE AS month FROM txn_fact
+              WHERE is_current = 1 AND biz_date IS NOT NULL AND company_name IS NOT NULL),
+span AS (SELECT company_name, min(month) AS lo, max(month) AS hi FROM have GROUP BY company_name),
+every AS (SELECT company_name, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS month FROM span)
+SELECT * FROM every EXCEPT SELECT * FROM have
+"""
+
+DISTINCT_COUNTERPARTIES_SQL = """
+SELECT bank_account, year(biz_date)::INTEGER AS year, count(DISTINCT counterparty_account)::BIGINT AS approx_counterparties
+FROM txn_fact WHERE is_current = 1 AND biz_date IS NOT NULL AND counterparty_account IS NOT NULL GROUP BY ALL
+"""
+
+COUNTERPARTY_FIRST_SEEN_SQL = f"""
+SELECT bank_account, counterparty_account,
+  min(biz_date) FILTER (WHERE biz_date >= DATE '2024-01-01') AS first_date,
+  CAST(sum({_AMT_SQL}) FILTER (WHERE biz_date >= DATE '2024-01-01') AS DECIMAL(30,2)) AS amt
+FROM txn_fact WHERE is_current = 1 AND counterparty_account IS NOT NULL AND biz_date IS NOT NULL
+  AND biz_date <= DATE '2024-06-30'
+GROUP BY ALL HAVING min(biz_date) >= DATE '2024-01-01'
+"""
+
+CURRENCY_MIX_SQL = """
+SELECT company_name, year, currency, rows, rows / sum(rows) OVER (PARTITION BY company_name, year) AS row_share
+FROM (
+  SELECT company_name, year(biz_date)::INTEGER AS year, currency, count(*)::BIGINT AS rows
+  FROM txn_fact WHERE is_current = 1 AND biz_date IS NOT NULL GROUP BY ALL
+)
+"""
+
+MONTHLY_CASH_FLOW_SQL = """
+SELECT company_name, currency, date_trunc('month', biz_date)::DATE AS month,
+  CAST(sum(coalesce(income_amt, 0)) AS DECIMAL(30,2)) AS income,
+  CAST(sum(coalesce(expense_amt, 0)) AS DECIMAL(30,2)) AS expense,
+  CAST(sum(coalesce(income_amt, 0)) - sum(coalesce(expense_amt, 0)) AS DECIMAL(31,2)) AS net,
+  count(*)::BIGINT AS txns
+FROM txn_fact WHERE is_current = 1 AND biz_date IS NOT NULL GROUP BY ALL
+"""
+
+ACCOUNT_RUNNING_BALANCE_SQL = """
+WITH d AS (
+  SELECT bank_account, currency, biz_date,
+    CAST(sum(coalesce(income_amt, 0)) - sum(coalesce(expense_amt, 0)) AS DECIMAL(31,2)) AS day_net
+  FROM txn_fact WHERE is_current = 1 AND biz_date IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(day_net) OVER (PARTITION BY bank_account, currency ORDER BY biz_date
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_net FROM d
+"""
+
+TOP_COUNTERPARTIES_SQL = f"""
+WITH t AS (
+  SELECT bank_account, currency, counterparty_account, CAST(sum({_AMT_SQL}) AS DECIMAL(30,2)) AS total, count(*)::BIGINT AS txns
+  FROM txn_fact WHERE is_current = 1 AND counterparty_account IS NOT NULL GROUP BY ALL
+)
+SELECT bank_account, currency, rank, counterparty_account, total, txns FROM (
+  SELECT *, row_number() OVER (PARTITION BY bank_account, currency ORDER BY total DESC, counterparty_account)::INTEGER AS rank FROM t
+) WHERE rank <= 5
+"""
+
+DUPLICATE_ENTRIES_SQL = """
+SELECT bank_account, biz_date, currency, expense_amt, income_amt, counterparty_account,
+  count(DISTINCT txn_id)::BIGINT AS copies, count(DISTINCT source_file)::BIGINT AS files
+FROM txn_fact WHERE is_current = 1 GROUP BY ALL HAVING count(DISTINCT txn_id) > 1
+"""
+
+
+def _reupload_sql() -> str:
+    from ledgerlens.schemas import CELL_COLUMNS
+
+    same = " AND ".join(f"n.{c} IS NOT DISTINCT FROM o.{c}" for c in CELL_COLUMNS)
+    return f"""
+WITH up AS (SELECT DISTINCT u.source_file, u.batch_id, b.uploaded_at FROM upload_rows u LEFT JOIN upload_batches b USING (batch_id)),
+pairs AS (SELECT * FROM (SELECT source_file, batch_id,
+            lag(batch_id) OVER (PARTITION BY source_file ORDER BY uploaded_at NULLS FIRST, batch_id) AS prev_batch_id FROM up)
+          WHERE prev_batch_id IS NOT NULL),
+one AS {_ONE_ROW_SQL},
+n AS (SELECT p.prev_batch_id, r.* FROM one r JOIN pairs p USING (source_file, batch_id)),
+o AS (SELECT p.batch_id AS new_batch_id, r.* FROM one r JOIN pairs p ON r.source_file = p.source_file AND r.batch_id = p.prev_batch_id)
+SELECT coalesce(n.source_file, o.source_file) AS source_file, coalesce(n.batch_id, o.new_batch_id) AS batch_id,
+  coalesce(n.prev_batch_id, o.batch_id) AS prev_batch_id, coalesce(n.source_row_num, o.source_row_num) AS source_row_num,
+  CASE WHEN o.batch_id IS NULL THEN 'ADDED' WHEN n.batch_id IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change
+FROM n FULL OUTER JOIN o ON n.source_file = o.source_file AND n.batch_id = o.new_batch_id
+  AND n.prev_batch_id = o.batch_id AND n.source_row_num = o.source_row_num
+WHERE o.batch_id IS NULL OR n.batch_id IS NULL OR NOT ({same})
+"""
+
+
+REUPLOAD_DIFF_SQL = _reupload_sql()
+
+
+def _late_rows_sql() -> str:
+    from ledgerlens.operators.field_rules import duckdb_parse_date
+
+    d = duckdb_parse_date("u.biz_date")
+    return f"""
+SELECT * FROM (
+  SELECT u.batch_id, u.source_file, u.source_row_num, {d} AS biz_date, b.uploaded_at,
+    ((year(b.uploaded_at) * 12 + month(b.uploaded_at)) - (year({d}) * 12 + month({d})))::INTEGER AS months_late
+  FROM upload_rows u JOIN upload_batches b USING (batch_id)
+) WHERE biz_date IS NOT NULL AND months_late > 1
+"""
+
+
+LATE_ROWS_SQL = _late_rows_sql()

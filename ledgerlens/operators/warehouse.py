@@ -404,3 +404,132 @@ def overlapping_versions(fact: DataFrame) -> DataFrame:
 def empty_fact(spark: SparkSession) -> DataFrame:
     """An empty fact table with the warehouse schema."""
     return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in FACT_COLUMNS))
+
+
+# ---------------------------------------------------------------- DuckDB statements
+# Reference statements over tables named as the inputs, used by the tests to
+# check the Spark jobs.
+
+
+def _duck_trim(c: str) -> str:
+    from ledgerlens.functions.cells import WHITESPACE_CLASS
+
+    return f"regexp_replace({c}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
+
+
+def _duck_money(c: str) -> str:
+    from ledgerlens.functions.cells import MONEY_NUMBER
+
+    t = _duck_trim(c)
+    return f"(CASE WHEN regexp_full_match({t}, '{MONEY_NUMBER}') THEN try_cast({t} AS DECIMAL(20,2)) END)"
+
+
+def _duck_standardized() -> str:
+    from ledgerlens.operators.field_rules import duckdb_parse_date
+
+    text = [c for c in CELL_COLUMNS if c not in ("currency", "biz_date", "expense_amt", "income_amt")]
+    cols = [f"nullif({_duck_trim(c)}, '') AS {c}" for c in text]
+    cols += [
+        f"upper(nullif({_duck_trim('currency')}, '')) AS currency",
+        f"{duckdb_parse_date('biz_date')} AS biz_date",
+        f"{_duck_money('expense_amt')} AS expense_amt",
+        f"{_duck_money('income_amt')} AS income_amt",
+    ]
+    return f"SELECT batch_id, source_file, source_row_num, {', '.join(cols)} FROM upload_rows"
+
+
+STANDARDIZE_ROWS_SQL = f"""
+SELECT batch_id, source_file, source_row_num, company_name, currency, biz_date, bank_name, bank_account,
+       inout_type_name, category_l1_name, category_l2_name, remark, expense_amt, income_amt, allocation_match
+FROM ({_duck_standardized()})
+"""
+
+
+def _duck_encoded(source: str) -> str:
+    joins = []
+    codes = []
+    for name_col, code_col, dim, _ in DIMENSIONS:
+        alias = f"d_{dim}"
+        joins.append(
+            f"LEFT JOIN (SELECT name, min(code) AS code FROM category_codes WHERE dim = '{dim}' GROUP BY name) {alias} "
+            f"ON {alias}.name = {_duck_trim('s.' + name_col)}"
+        )
+        codes.append(f"{alias}.code AS {code_col}")
+    return f"SELECT s.*, {', '.join(codes)} FROM ({source}) s {' '.join(joins)}"
+
+
+ENCODE_CATEGORIES_SQL = (
+    "SELECT batch_id, source_file, source_row_num, inout_type_code, category_l1_code, category_l2_code FROM ("
+    + _duck_encoded("SELECT * FROM upload_rows")
+    + ")"
+)
+
+# Upload rows standardized and coded, as the fact receives them.
+INCOMING_ROWS_SQL = _duck_encoded(_duck_standardized())
+
+ENCODE_WHITELIST_SQL = (
+    "SELECT DISTINCT bank_account, inout_type_code, category_l1_code, category_l2_code, 1::SMALLINT AS enabled FROM ("
+    + _duck_encoded("SELECT * FROM account_whitelist")
+    + ") WHERE bank_account IS NOT NULL AND inout_type_code IS NOT NULL AND category_l1_code IS NOT NULL "
+    "AND category_l2_code IS NOT NULL"
+)
+
+DECODE_CATEGORIES_SQL = """
+SELECT f.txn_id, t.name AS inout_type_name, c1.name AS category_l1_name, c2.name AS category_l2_name
+FROM txn_fact f
+LEFT JOIN (SELECT code, min(name) AS name FROM category_codes WHERE dim = 'type' GROUP BY code) t ON t.code = f.inout_type_code
+LEFT JOIN (SELECT code, min(name) AS name FROM category_codes WHERE dim = 'l1' GROUP BY code) c1 ON c1.code = f.category_l1_code
+LEFT JOIN (SELECT code, min(name) AS name FROM category_codes WHERE dim = 'l2' GROUP BY code) c2 ON c2.code = f.category_l2_code
+WHERE f.is_current = 1
+"""
+
+LOAD_DIMENSIONS_SQL = """
+WITH t AS (
+  SELECT CASE dim WHEN 'type' THEN 'dim_inout_type' WHEN 'l1' THEN 'dim_category_l1' WHEN 'l2' THEN 'dim_category_l2' END
+         AS target_table, code, name, parent_code, dim FROM category_codes
+)
+SELECT target_table, code, name, CASE WHEN dim = 'l2' THEN parent_code END AS parent_code,
+  (count(*) OVER (PARTITION BY target_table, code) = 1 AND count(*) OVER (PARTITION BY target_table, name) = 1
+   AND code IS NOT NULL AND name IS NOT NULL
+   AND (dim <> 'l2' OR parent_code IN (SELECT code FROM category_codes WHERE dim = 'l1'))) AS valid
+FROM t WHERE target_table IS NOT NULL
+"""
+
+CURRENT_SNAPSHOT_SQL = """
+SELECT txn_id, source_file, source_row_num, bank_account, currency, biz_date, category_l2_code,
+       expense_amt, income_amt, remark, valid_from
+FROM txn_fact WHERE is_current = 1
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+SELECT txn_id, bank_account, biz_date, expense_amt, income_amt, remark, valid_from, valid_to
+FROM txn_fact WHERE valid_from <= TIMESTAMP '2023-06-30 12:00:00' AND TIMESTAMP '2023-06-30 12:00:00' < valid_to
+"""
+
+WRITE_FACT_LAYOUT_SQL = """
+SELECT txn_id, date_trunc('month', biz_date)::DATE AS biz_month, biz_date, bank_account, is_current,
+       valid_from, expense_amt, income_amt
+FROM txn_fact
+"""
+
+AUDIT_FACT_CONSTRAINTS_SQL = """
+SELECT 'DUPLICATE_KEY' AS "check", txn_id, NULL::VARCHAR AS column_name, count(*)::BIGINT AS rows
+FROM txn_fact GROUP BY txn_id, valid_from HAVING count(*) > 1
+UNION ALL
+SELECT 'MULTI_CURRENT', txn_id, NULL, count(*)::BIGINT FROM txn_fact WHERE is_current = 1
+GROUP BY txn_id HAVING count(*) > 1
+UNION ALL
+SELECT 'NULL_VALUE', NULL, column_name, rows FROM (
+  SELECT 'txn_id' AS column_name, count(*) FILTER (WHERE txn_id IS NULL)::BIGINT AS rows FROM txn_fact
+  UNION ALL SELECT 'created_at', count(*) FILTER (WHERE created_at IS NULL) FROM txn_fact
+  UNION ALL SELECT 'updated_at', count(*) FILTER (WHERE updated_at IS NULL) FROM txn_fact
+  UNION ALL SELECT 'is_current', count(*) FILTER (WHERE is_current IS NULL) FROM txn_fact
+  UNION ALL SELECT 'valid_from', count(*) FILTER (WHERE valid_from IS NULL) FROM txn_fact
+  UNION ALL SELECT 'valid_to', count(*) FILTER (WHERE valid_to IS NULL) FROM txn_fact
+) WHERE rows > 0
+UNION ALL
+SELECT 'OVERLAP', a.txn_id, NULL, 2::BIGINT FROM
+  (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY valid_from, valid_to) AS o FROM txn_fact WHERE txn_id IS NOT NULL) a
+  JOIN (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY valid_from, valid_to) AS o FROM txn_fact WHERE txn_id IS NOT NULL) b
+  ON a.txn_id = b.txn_id AND a.o < b.o AND a.valid_from < b.valid_to AND b.valid_from < a.valid_to
+"""
