@@ -18,6 +18,14 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 _EDGE_SPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters listed one by one, for trimming without a regex.
+WHITESPACE_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Full-width digits U+FF10..U+FF19 and their ASCII counterparts.
 FULLWIDTH_DIGITS = "０１２３４５６７８９"
@@ -48,8 +56,10 @@ def col_(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (like ``str.strip``)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (like ``str.strip``).
+
+    A character-set trim, not a regex, so it stays cheap on every cell."""
+    return F.btrim(col_(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -106,10 +116,11 @@ def parse_biz_date(c: Column | str) -> Column:
     dates such as 2023-02-30 are null.
     """
     text = strip_unicode(col_(c))
-    year = F.regexp_extract(text, DATE_LAYOUT, 1)
-    month = F.concat(*(F.regexp_extract(text, DATE_LAYOUT, i) for i in (2, 4, 6)))
-    day = F.concat(*(F.regexp_extract(text, DATE_LAYOUT, i) for i in (3, 5, 7)))
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    dashed = F.translate(text, "/年月日", "--- ")
+    parts = F.split(F.rtrim(dashed), "-")
+    iso = F.concat_ws(
+        "-", parts.getItem(0), F.lpad(parts.getItem(1), 2, "0"), F.lpad(parts.getItem(2), 2, "0")
+    )
     return F.when(text.rlike(DATE_LAYOUT), F.try_to_date(iso, "yyyy-MM-dd"))
 
 

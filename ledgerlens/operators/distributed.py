@@ -19,13 +19,20 @@ BROADCAST_MAX_ROWS = 2_000_000
 JOIN_SALTS = 32
 
 
+_PROBED: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The probe reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large.
+    the table turns out to be large.  The answer is remembered per plan, so a
+    dictionary joined by several jobs of one session is probed once.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if key not in _PROBED:
+        _PROBED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _PROBED[key]
 
 
 def join_small(
