@@ -21,8 +21,19 @@ TABLES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``name`` from the folder ``data_dir``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read one Parquet table ``name`` from the folder ``data_dir``.
+
+    A table stored as fewer splits than the cluster has cores (one file with
+    one row group, say) would run every per-row check in that many tasks, so
+    it is spread round-robin over the default parallelism.  Large tables
+    arrive in many splits and are read as they are; filters and column
+    pruning still reach the scan either way.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Save ``df`` under the shared checkpoint folder and continue from the
+    saved copy, so a result used several times is computed once and a lost
+    executor does not replay the plan that built it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
