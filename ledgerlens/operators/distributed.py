@@ -124,3 +124,16 @@ def number_within(
     return numbered.withColumn(
         name, (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("int")
     ).drop("_pid", "_mid", "_first", "_offset")
+
+
+def first_per_key(df: DataFrame, key: Sequence[str], order: str = "_row_order") -> DataFrame:
+    """One row per ``key``: the first in ``order`` (the stored position when
+    the table was read with ``keep_order``), any copy when there is no order.
+
+    ``min_by`` aggregates map-side, so a key repeated across a third of the
+    rows still reduces in every task before the shuffle.
+    """
+    if order not in df.columns:
+        return df.dropDuplicates(list(key))
+    others = [c for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_first")).select(*key, "_first.*")

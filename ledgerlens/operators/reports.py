@@ -22,15 +22,16 @@ from ledgerlens.functions.cells import (
     strip_unicode,
 )
 from ledgerlens.operators.analytics import AMT, current_rows, row_amount
-from ledgerlens.operators.distributed import join_small
+from ledgerlens.operators.distributed import first_per_key, join_small
 from ledgerlens.schemas import CELL_COLUMNS, KEY4_NAMES
 
 ROW_KEY = ["batch_id", "source_file", "source_row_num"]
 
 
 def _distinct_rows(rows: DataFrame, *cols: str) -> DataFrame:
-    """One copy of each sheet row (repeated rows are verbatim copies)."""
-    return rows.select(*ROW_KEY, *cols).dropDuplicates(ROW_KEY)
+    """The first copy of each sheet row (by stored position when known)."""
+    order = ["_row_order"] if "_row_order" in rows.columns else []
+    return first_per_key(rows.select(*ROW_KEY, *cols, *order), ROW_KEY)
 
 
 def _with_row(issues: DataFrame, rows: DataFrame, *cols: str) -> DataFrame:
@@ -38,11 +39,12 @@ def _with_row(issues: DataFrame, rows: DataFrame, *cols: str) -> DataFrame:
     return issues.join(r, ["batch_id", "source_file", "row_num"], "left")
 
 
-def issue_details(issues: DataFrame, rows: DataFrame) -> DataFrame:
-    """Issues with their row's masked account, date and type as uploaded.
-    Header issues at row 0 keep null row fields."""
-    j = _with_row(issues, rows, "bank_account", "biz_date", "inout_type_name")
-    return j.select(
+def issue_details(issues: DataFrame) -> DataFrame:
+    """Issues as a report with the masked account, date and type of the row
+    that raised each one, as uploaded.  ``issues`` comes from the precheck
+    carrying bank_account, biz_date and inout_type_name; header issues at
+    row 0 have null row fields."""
+    return issues.select(
         "batch_id",
         "source_file",
         "issue_seq",
@@ -56,13 +58,13 @@ def issue_details(issues: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def suggest_categories(issues: DataFrame, rows: DataFrame, whitelist: DataFrame) -> DataFrame:
+def suggest_categories(issues: DataFrame, whitelist: DataFrame) -> DataFrame:
     """Repair hints for whitelist failures: the account's allowed entries as
-    ``type/category/subcategory`` sorted and joined with ``;``."""
+    ``type/category/subcategory`` sorted and joined with ``;``.  ``issues``
+    carries each issue's bank_account."""
     failed = issues.filter(F.col("rule_id") == "ACCOUNT_CATEGORY_MAP").select(
-        "batch_id", "source_file", "row_num"
+        "batch_id", "source_file", "row_num", "bank_account"
     )
-    j = _with_row(failed, rows, "bank_account")
     allowed = whitelist.groupBy("bank_account").agg(
         F.array_join(
             F.array_sort(
@@ -71,7 +73,7 @@ def suggest_categories(issues: DataFrame, rows: DataFrame, whitelist: DataFrame)
             ";",
         ).alias("allowed")
     )
-    out = join_small(j, allowed, ["bank_account"], "left")
+    out = join_small(failed, allowed, ["bank_account"], "left")
     hint = F.when(
         F.col("allowed").isNull(),
         F.format_string("第%d行: 账号未在白名单中, 请先维护该账号的收支分类", F.col("row_num")),
@@ -79,18 +81,17 @@ def suggest_categories(issues: DataFrame, rows: DataFrame, whitelist: DataFrame)
     return out.select("batch_id", "source_file", "row_num", "bank_account", "allowed", hint.alias("hint"))
 
 
-def rule_summary(issues: DataFrame, rows: DataFrame) -> DataFrame:
+def rule_summary(issues: DataFrame) -> DataFrame:
     """Per rule and currency: issue count, amount of the affected rows (each
     issue once, lenient amounts with unreadable or negative parts as zero) and
-    the issues' level."""
-    j = _with_row(issues, rows, "currency", "expense_amt", "income_amt")
+    the issues' level.  ``issues`` carries each row's currency and amounts."""
 
     def part(c):
         v = finite_or_zero(lenient_amount(c))
         return F.when(F.col("row_num") > 0, F.greatest(v, F.lit(0.0))).otherwise(F.lit(0.0))
 
     return (
-        j.withColumn("currency", F.upper(strip_unicode("currency")))
+        issues.withColumn("currency", F.upper(strip_unicode("currency")))
         .groupBy("rule_id", "currency")
         .agg(
             F.count(F.lit(1)).alias("anomalies"),
@@ -374,30 +375,28 @@ _AMT_SQL = "coalesce(expense_amt, 0) + coalesce(income_amt, 0)"
 
 
 def _issues_sql() -> str:
-    from ledgerlens.operators.precheck import PRECHECK_UPLOADS_SQL
+    from ledgerlens.operators.precheck import PRECHECK_WITH_ROWS_SQL
 
-    return PRECHECK_UPLOADS_SQL
+    return PRECHECK_WITH_ROWS_SQL
 
 
 _ONE_ROW_SQL = "(SELECT DISTINCT ON (batch_id, source_file, source_row_num) * FROM upload_rows)"
 
 ISSUE_DETAILS_SQL = f"""
 SELECT i.batch_id, i.source_file, i.issue_seq, i.row_num,
-  CASE WHEN length(r.bank_account) > 4 THEN repeat('*', length(r.bank_account) - 4) || right(r.bank_account, 4)
-       ELSE repeat('*', length(r.bank_account)) END AS account_masked,
-  r.biz_date, r.inout_type_name, i.rule_id, i.message, i.suggestion
-FROM ({_issues_sql()}) i LEFT JOIN {_ONE_ROW_SQL} r
-  ON r.batch_id = i.batch_id AND r.source_file = i.source_file AND r.source_row_num = i.row_num
+  CASE WHEN length(i.c_bank_account) > 4 THEN repeat('*', length(i.c_bank_account) - 4) || right(i.c_bank_account, 4)
+       ELSE repeat('*', length(i.c_bank_account)) END AS account_masked,
+  i.c_biz_date AS biz_date, i.c_inout_type_name AS inout_type_name, i.rule_id, i.message, i.suggestion
+FROM ({_issues_sql()}) i
 """
 
 SUGGEST_CATEGORIES_SQL = f"""
-SELECT i.batch_id, i.source_file, i.row_num, r.bank_account, a.allowed
-FROM ({_issues_sql()}) i LEFT JOIN {_ONE_ROW_SQL} r
-  ON r.batch_id = i.batch_id AND r.source_file = i.source_file AND r.source_row_num = i.row_num
+SELECT i.batch_id, i.source_file, i.row_num, i.c_bank_account AS bank_account, a.allowed
+FROM ({_issues_sql()}) i
 LEFT JOIN (
   SELECT bank_account, array_to_string(list_sort(list(DISTINCT concat_ws('/', inout_type_name, category_l1_name, category_l2_name))), ';') AS allowed
   FROM account_whitelist GROUP BY bank_account
-) a ON a.bank_account = r.bank_account
+) a ON a.bank_account = i.c_bank_account
 WHERE i.rule_id = 'ACCOUNT_CATEGORY_MAP'
 """
 
@@ -413,11 +412,10 @@ def _rule_summary_sql() -> str:
     from ledgerlens.operators.field_rules import _trim
 
     return f"""
-SELECT i.rule_id, upper({_trim('r.currency')}) AS currency, count(*)::BIGINT AS anomalies,
-  sum(CASE WHEN i.row_num > 0 THEN {_duck_part('r.expense_amt')} + {_duck_part('r.income_amt')} ELSE 0.0 END) AS affected_amt,
+SELECT i.rule_id, upper({_trim('i.c_currency')}) AS currency, count(*)::BIGINT AS anomalies,
+  sum(CASE WHEN i.row_num > 0 THEN {_duck_part('i.c_expense_amt')} + {_duck_part('i.c_income_amt')} ELSE 0.0 END) AS affected_amt,
   max(i.level) AS severity
-FROM ({_issues_sql()}) i LEFT JOIN {_ONE_ROW_SQL} r
-  ON r.batch_id = i.batch_id AND r.source_file = i.source_file AND r.source_row_num = i.row_num
+FROM ({_issues_sql()}) i
 GROUP BY ALL
 """
 

@@ -491,7 +491,7 @@ WITH t AS (
 SELECT target_table, code, name, CASE WHEN dim = 'l2' THEN parent_code END AS parent_code,
   (count(*) OVER (PARTITION BY target_table, code) = 1 AND count(*) OVER (PARTITION BY target_table, name) = 1
    AND code IS NOT NULL AND name IS NOT NULL
-   AND (dim <> 'l2' OR parent_code IN (SELECT code FROM category_codes WHERE dim = 'l1'))) AS valid
+   AND (dim <> 'l2' OR coalesce(parent_code IN (SELECT code FROM category_codes WHERE dim = 'l1'), false))) AS valid
 FROM t WHERE target_table IS NOT NULL
 """
 

@@ -44,8 +44,10 @@ def _t(spark, d, name):
     return read_table(spark, d, name)
 
 
-def _issues(spark, d) -> DataFrame:
-    return P.precheck(_t(spark, d, "upload_rows"), _t(spark, d, "upload_headers"), _t(spark, d, "account_whitelist"))
+def _issues(spark, d, carry=()) -> DataFrame:
+    return P.precheck(
+        _t(spark, d, "upload_rows"), _t(spark, d, "upload_headers"), _t(spark, d, "account_whitelist"), carry=carry
+    )
 
 
 def _verdicts(spark, d) -> DataFrame:
@@ -223,7 +225,7 @@ def incoming_rows(rows: DataFrame, codes: DataFrame) -> DataFrame:
 def merge_fact_versions(spark, d):
     """Merge every batch uploaded from ``MERGE_FROM`` on into the fact."""
     batches = _t(spark, d, "upload_batches").filter(F.col("uploaded_at") >= F.lit(MERGE_FROM).cast("timestamp"))
-    rows = _t(spark, d, "upload_rows").join(batches.select("batch_id"), "batch_id", "left_semi")
+    rows = read_table(spark, d, "upload_rows", keep_order=True).join(batches.select("batch_id"), "batch_id", "left_semi")
     heads = _t(spark, d, "upload_headers").join(batches.select("batch_id"), "batch_id", "left_semi")
     files = heads.select("batch_id", "source_file").unionByName(rows.select("batch_id", "source_file")).distinct()
     uploads = files.join(batches.select("batch_id", F.col("uploaded_at").alias("at")), "batch_id")
@@ -320,15 +322,15 @@ def diff_type_mix(spark, d):
 
 
 def issue_details(spark, d):
-    return X.issue_details(_issues(spark, d), _t(spark, d, "upload_rows"))
+    return X.issue_details(_issues(spark, d, ("bank_account", "biz_date", "inout_type_name")))
 
 
 def suggest_categories(spark, d):
-    return X.suggest_categories(_issues(spark, d), _t(spark, d, "upload_rows"), _t(spark, d, "account_whitelist"))
+    return X.suggest_categories(_issues(spark, d, ("bank_account",)), _t(spark, d, "account_whitelist"))
 
 
 def rule_summary(spark, d):
-    return X.rule_summary(_issues(spark, d), _t(spark, d, "upload_rows"))
+    return X.rule_summary(_issues(spark, d, ("currency", "expense_amt", "income_amt")))
 
 
 def batch_quality_scorecard(spark, d):
@@ -384,7 +386,7 @@ def duplicate_entries(spark, d):
 
 
 def reupload_diff(spark, d):
-    return X.reupload_diff(_t(spark, d, "upload_rows"), _t(spark, d, "upload_batches"))
+    return X.reupload_diff(read_table(spark, d, "upload_rows", keep_order=True), _t(spark, d, "upload_batches"))
 
 
 def late_rows(spark, d):

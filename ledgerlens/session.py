@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "upload_rows",
@@ -20,9 +21,13 @@ TABLES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool = False) -> DataFrame:
     """Read one Parquet table ``name`` from the folder ``data_dir``.
 
+    With ``keep_order`` a ``_row_order`` column records each row's position
+    (file, row index) as stored, so "the first copy" of repeated rows is well
+    defined.
+
     A table stored as fewer splits than the cluster has cores (one file with
     one row group, say) would run every per-row check in that many tasks, so
     it is spread round-robin over the default parallelism.  Large tables
@@ -30,6 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pruning still reach the scan either way.
     """
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    if keep_order:
+        df = df.withColumn("_row_order", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
