@@ -41,8 +41,16 @@ DIMENSIONS = (
 # ---------------------------------------------------------------- publishing
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` as Parquet, replacing only the partitions it contains."""
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], cluster_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet, replacing only the partitions it contains.
+
+    With ``cluster_by`` the rows are first range partitioned on
+    (partition columns, cluster columns), so each task writes one contiguous
+    run of a partition: few files per partition, and a large partition is
+    still split over many tasks.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -102,7 +110,7 @@ def stage_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
 def write_staging(staged: DataFrame, path: str) -> None:
     """Stage into ``path`` partitioned by batch; a retried batch replaces its
     partition and leaves other batches untouched."""
-    write_partitioned(staged, path, ["batch_id"])
+    write_partitioned(staged, path, ["batch_id"], ["source_file", "source_row_num"])
 
 
 def sheet_keys(headers: Column) -> Column:
@@ -142,14 +150,17 @@ def land_raw(rows: DataFrame, headers: DataFrame, batches: DataFrame) -> DataFra
     return with_time.select(
         lineage_id(*LINEAGE).alias("raw_id"),
         *LINEAGE,
-        raw_payload(F.coalesce(F.col("sheet_headers"), F.array().cast("array<string>"))).alias("raw_payload"),
+        # A row whose file sent no header record keeps all template headers.
+        raw_payload(
+            F.coalesce(F.col("sheet_headers"), F.array(*[F.lit(h) for h in HEADER_COLUMNS]))
+        ).alias("raw_payload"),
         "ingested_at",
     )
 
 
 def write_raw(raw: DataFrame, headers: DataFrame, root: str) -> None:
     """Land raw rows and the header list of every file, both by batch."""
-    write_partitioned(raw, os.path.join(root, "raw_rows"), ["batch_id"])
+    write_partitioned(raw, os.path.join(root, "raw_rows"), ["batch_id"], ["source_file", "source_row_num"])
     write_partitioned(headers.select(*FILE_KEY, "sheet_headers"), os.path.join(root, "raw_headers"), ["batch_id"])
 
 
@@ -322,9 +333,11 @@ def write_fact(spark: SparkSession, fact: DataFrame, root: str) -> str:
     filter skips row groups.  The layout is written to a new folder and
     switched to on success.  Returns the folder.
     """
+    # Range partitioning on (month, date, account) splits a large month over
+    # many tasks, each writing one sorted run, instead of one task per month.
     laid = (
         with_biz_month(fact)
-        .repartition("biz_month")
+        .repartitionByRange("biz_month", "biz_date", "bank_account", "txn_id")
         .sortWithinPartitions("biz_month", "biz_date", "bank_account")
     )
     return publish_snapshot(spark, root, laid, partition_by=["biz_month"])
