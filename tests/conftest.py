@@ -7,14 +7,11 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from ledgerlens.session import TABLES, local_session  # noqa: E402
+from ledgerlens.session import TABLES, local_session
 
 
 def data_root() -> str:
