@@ -11,7 +11,7 @@ decimal arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import month_no, month_start
@@ -49,16 +49,27 @@ def _shifted(metrics: DataFrame, offset: int, dims) -> DataFrame:
     )
 
 
-def compare_periods(metrics: DataFrame, offset: int = 1, dims=DIMS) -> DataFrame:
+def month_bounds(fact: DataFrame) -> tuple[Column, Column]:
+    """First and last month with current rows, as scalar subqueries over two
+    columns of the fact."""
+    months = current_rows(fact).select(month_start("biz_date").alias("month"))
+    return months.agg(F.min("month")).scalar(), months.agg(F.max("month")).scalar()
+
+
+def compare_periods(metrics: DataFrame, offset: int = 1, dims=DIMS, bounds: tuple | None = None) -> DataFrame:
     """Each group-month beside the month ``offset`` months earlier.
 
     A group appears for month m when it has rows in m or in m - offset; an
     absent side counts n 0 and amt 0.  Months run from the first month of the
     whole table plus ``offset`` to its last month, so a gap month is compared
-    with its empty neighbour and vanishing groups show up.
+    with its empty neighbour and vanishing groups show up.  ``bounds`` gives
+    those first and last months when ``metrics`` covers only part of the table.
     """
-    first = metrics.agg(F.min("month")).scalar()
-    last = metrics.agg(F.max("month")).scalar()
+    if bounds is None:
+        first = metrics.agg(F.min("month")).scalar()
+        last = metrics.agg(F.max("month")).scalar()
+    else:
+        first, last = bounds
     cur = metrics.select(*dims, "month", "n", "amt")
     prev = _shifted(metrics, offset, dims).select(
         *[F.col(d).alias(f"_p_{d}") for d in [*dims, "month"]], "prev_n", "prev_amt"
@@ -104,9 +115,9 @@ def check_amount_swing(cmp: DataFrame, pct: str = "0.5") -> DataFrame:
     return swing_filter(cmp, pct)
 
 
-def check_year_over_year(metrics: DataFrame, pct: str = "0.5", dims=DIMS) -> DataFrame:
+def check_year_over_year(metrics: DataFrame, pct: str = "0.5", dims=DIMS, bounds: tuple | None = None) -> DataFrame:
     """Amount against the same month a year earlier, absent months as zero."""
-    return swing_filter(compare_periods(metrics, 12, dims), pct)
+    return swing_filter(compare_periods(metrics, 12, dims, bounds), pct)
 
 
 def _trailing(metrics: DataFrame, months: int, dims):
