@@ -171,7 +171,7 @@ def write_workbooks(rows: DataFrame, headers: DataFrame, out_dir: str) -> DataFr
     parts = parts.join(headers.select("batch_id", "source_file", "sheet_headers"), ["batch_id", "source_file"], "left")
     data = parts.join(keyed, ["batch_id", "source_file", "_part"], "left")
 
-    def write(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         batch_id, source_file, part = key
         sheet_headers = list(pdf["sheet_headers"].iloc[0]) if pdf["sheet_headers"].iloc[0] is not None else [
             COLUMN_HEADERS[c] for c in CELL_COLUMNS
@@ -220,7 +220,7 @@ def export_issue_reports(issues: DataFrame, files: DataFrame, out_dir: str) -> D
     )
     data = parts.join(keyed, ["batch_id", "source_file", "_part"], "left")
 
-    def write(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         batch_id, source_file, part = key
         pdf = pdf[pdf["issue_seq"].notna()].sort_values("issue_seq")
         rows = [

@@ -235,3 +235,18 @@ def test_sql_rules_run_and_broken_rules_never_pass(spark):
 
 def test_open_end_constant():
     assert OPEN_END.startswith("9999-12-31")
+
+
+def test_sql_rule_details_replace_the_previous_run(spark, tmp_path):
+    root = str(tmp_path / "details")
+    rules = catalog(spark)
+    first = make_fact(spark, [fact_row(2, T0, END, 1), fact_row(3, T0, END, 1)])
+    got = {r.rule_id: r.anomaly_count for r in G.run_sql_rules(spark, rules, first, "2024-01-01", "2024-06-30", "2002-01-10", root).collect()}
+    assert got == {"S_OK": 2, "S_TRAIL": 2}
+    stored = {r.rule_id: r.n for r in spark.read.parquet(root).groupBy("rule_id").agg(F.count("*").alias("n")).collect()}
+    assert stored == {"S_OK": 2, "S_TRAIL": 2}
+    empty = first.limit(0)
+    again = {r.rule_id: (r.anomaly_count, r.passed) for r in
+             G.run_sql_rules(spark, rules, empty, "2024-01-01", "2024-06-30", "2002-01-10", root).collect()}
+    assert again == {"S_OK": (0, True), "S_TRAIL": (0, True)}
+    assert spark.read.schema("detail string, rule_id string").parquet(root).count() == 0
