@@ -247,31 +247,30 @@ def diff_amounts(current: DataFrame, baseline: DataFrame, pct: str = "0.5", dims
     ).select(*dims, "amt", "total_amt", "active_months")
 
 
-def _mix(rows: DataFrame, keys) -> DataFrame:
-    per_key = rows.groupBy("bank_account", *keys).agg(F.count(F.lit(1)).alias("_k"))
-    per_acct = rows.groupBy("bank_account").agg(F.count(F.lit(1)).alias("_t"))
-    return per_key.join(per_acct, "bank_account").select(
-        "bank_account", *keys, (F.col("_k") / F.col("_t")).alias("share")
-    )
-
-
 def diff_type_mix(current: DataFrame, history: DataFrame, shift: float = 0.2) -> DataFrame:
     """Per account, classification keys whose share of the account's rows moved
-    by more than ``shift`` between history and the current rows."""
+    by more than ``shift`` between history and the current rows.
+
+    Both sides are counted in one aggregation (a null key is its own group),
+    so the raw rows are scanned once and shuffled once after map-side
+    combining.  Account totals come from a window over the aggregated counts,
+    which hold at most one row per account and classification, so even an
+    account with a third of all rows is a handful of rows there.  Accounts
+    missing from either side, and a null account, are left out.
+    """
     keys = ["inout_type_code", "category_l1_code", "category_l2_code"]
-    cur = _mix(current, keys).withColumnRenamed("share", "cur_share")
-    hist = _mix(history, keys).withColumnRenamed("share", "hist_share")
-    both_accounts = cur.select("bank_account").distinct().join(hist.select("bank_account").distinct(), "bank_account")
-    cur = cur.join(both_accounts, "bank_account", "left_semi")
-    hist = hist.join(both_accounts, "bank_account", "left_semi")
-    h = hist.select(*[F.col(c).alias(f"_h_{c}") for c in ["bank_account", *keys]], "hist_share")
-    cond = [cur[c].eqNullSafe(h[f"_h_{c}"]) for c in ["bank_account", *keys]]
-    joined = cur.join(h, cond, "full").select(
-        *[F.coalesce(F.col(c), F.col(f"_h_{c}")).alias(c) for c in ["bank_account", *keys]],
-        F.coalesce("cur_share", F.lit(0.0)).alias("cur_share"),
-        F.coalesce("hist_share", F.lit(0.0)).alias("hist_share"),
+    cols = ["bank_account", *keys]
+    tagged = current.select(*cols, F.lit(1).alias("_cur")).unionByName(history.select(*cols, F.lit(0).alias("_cur")))
+    counts = tagged.filter(F.col("bank_account").isNotNull()).groupBy(*cols).agg(
+        F.sum("_cur").alias("_ck"), F.sum(1 - F.col("_cur")).alias("_hk")
+    )
+    acct = Window.partitionBy("bank_account")
+    return (
+        counts.withColumn("_ct", F.sum("_ck").over(acct)).withColumn("_ht", F.sum("_hk").over(acct))
+        .filter((F.col("_ct") > 0) & (F.col("_ht") > 0))
+        .select(*cols, (F.col("_ck") / F.col("_ct")).alias("cur_share"), (F.col("_hk") / F.col("_ht")).alias("hist_share"))
+        .filter(F.abs(F.col("cur_share") - F.col("hist_share")) > shift)
     )
-    return joined.filter(F.abs(F.col("cur_share") - F.col("hist_share")) > shift)
 
 
 def check_authorized_types(fact: DataFrame, rule_map: DataFrame) -> DataFrame:
