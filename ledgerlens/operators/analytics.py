@@ -40,15 +40,6 @@ def period_metrics(fact: DataFrame, dims=DIMS) -> DataFrame:
     )
 
 
-def _shifted(metrics: DataFrame, offset: int, dims) -> DataFrame:
-    return metrics.select(
-        *dims,
-        F.add_months("month", offset).alias("month"),
-        F.col("n").alias("prev_n"),
-        F.col("amt").alias("prev_amt"),
-    )
-
-
 def month_bounds(fact: DataFrame) -> tuple[Column, Column]:
     """First and last month with current rows, as scalar subqueries over two
     columns of the fact."""
@@ -70,19 +61,16 @@ def compare_periods(metrics: DataFrame, offset: int = 1, dims=DIMS, bounds: tupl
         last = metrics.agg(F.max("month")).scalar()
     else:
         first, last = bounds
-    cur = metrics.select(*dims, "month", "n", "amt")
-    prev = _shifted(metrics, offset, dims).select(
-        *[F.col(d).alias(f"_p_{d}") for d in [*dims, "month"]], "prev_n", "prev_amt"
-    )
-    cond = [cur[d].eqNullSafe(prev[f"_p_{d}"]) for d in [*dims, "month"]]
-    both = cur.join(prev, cond, "full")
-    out = both.select(
-        *[F.coalesce(F.col(d), F.col(f"_p_{d}")).alias(d) for d in dims],
-        F.coalesce(F.col("month"), F.col("_p_month")).alias("month"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce("prev_n", F.lit(0)).cast("bigint").alias("prev_n"),
-        F.coalesce("amt", F.lit(0)).cast(AMT).alias("amt"),
-        F.coalesce("prev_amt", F.lit(0)).cast(AMT).alias("prev_amt"),
+    # Each group-month is stated twice: as itself and, moved ``offset``
+    # months on, as the previous side of a later month.  One aggregation over
+    # both (a null dimension is its own group) pairs them without a join.
+    zero_n, zero_amt = F.lit(0).cast("bigint"), F.lit(0).cast(AMT)
+    cur = metrics.select(*dims, "month", F.col("n").cast("bigint").alias("n"), F.col("amt").cast(AMT).alias("amt"),
+                         zero_n.alias("prev_n"), zero_amt.alias("prev_amt"))
+    prev = metrics.select(*dims, F.add_months("month", offset).alias("month"), zero_n.alias("n"), zero_amt.alias("amt"),
+                          F.col("n").cast("bigint").alias("prev_n"), F.col("amt").cast(AMT).alias("prev_amt"))
+    out = cur.unionByName(prev).groupBy(*dims, "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (("n", "bigint"), ("prev_n", "bigint"), ("amt", AMT), ("prev_amt", AMT))]
     )
     out = out.filter((F.col("month") >= F.add_months(first, offset)) & (F.col("month") <= last))
     return out.select(
