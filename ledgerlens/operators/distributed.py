@@ -22,12 +22,12 @@ JOIN_SALTS = 32
 _PROBED: dict[tuple[int, int], bool] = {}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+def at_most_rows(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The probe reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large.  The answer is remembered per plan, so a
-    dictionary joined by several jobs of one session is probed once.
+    table probed by several jobs of one session is counted once.
     """
     key = (df.semanticHash(), max_rows)
     if key not in _PROBED:
@@ -35,6 +35,11 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return _PROBED[key]
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` is small enough to broadcast: at most ``max_rows`` rows."""
+    return at_most_rows(df, max_rows)
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.distributed import at_most_rows
+
 TABLES = (
     "upload_rows",
     "upload_headers",
@@ -30,7 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool =
 
     A table stored as fewer splits than the cluster has cores (one file with
     one row group, say) would run every per-row check in that many tasks, so
-    it is spread round-robin over the default parallelism.  Large tables
+    it is spread round-robin over the default parallelism, unless a capped
+    count shows it has at most ``SPREAD_MIN_ROWS`` rows.  Large tables
     arrive in many splits and are read as they are; filters and column
     pruning still reach the scan either way.
     """
@@ -38,11 +41,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool =
     if keep_order:
         df = df.withColumn("_row_order", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target and not at_most_rows(df, SPREAD_MIN_ROWS):
         df = df.repartition(target)
     return df
 
 
+# Tables with at most this many rows (code lists, catalogs, whitelists) are
+# read as they are: spreading them costs a shuffle and gains nothing.
+SPREAD_MIN_ROWS = 10_000
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors for checkpoints and job output.
 
