@@ -51,7 +51,9 @@ def _issues(spark, d, carry=()) -> DataFrame:
 
 
 def _verdicts(spark, d) -> DataFrame:
-    return P.batch_verdicts(_t(spark, d, "upload_batches"), _issues(spark, d))
+    # Verdicts count issues per batch, so the issues need no numbering.
+    found = P.find_issues(_t(spark, d, "upload_rows"), _t(spark, d, "upload_headers"), _t(spark, d, "account_whitelist"))
+    return P.batch_verdicts(_t(spark, d, "upload_batches"), found)
 
 
 # ------------------------------------------------------------------ admission
