@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import stored
+
 # Row bound under which a dimension or mapping table is broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 # Number of salt buckets used when a join side is too large to broadcast.
@@ -102,17 +104,19 @@ def number_within(
     window would load a whole group into one task.  Here the rows are range
     partitioned on (group, order), so a hot group is spread over many tasks;
     each task numbers its slice locally, and the slice sizes per group become a
-    small table whose running sum gives each slice's offset.
+    small table whose running sum gives each slice's offset.  The sliced rows
+    are saved once, because both uses must see the very same slices.
     ``order_cols`` should make the order total; rows that tie get consecutive
     numbers in an arbitrary order.
     """
     group = [F.col(c) for c in group_cols]
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (
+    ranged = stored(
         df.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
     )
     slices = ranged.groupBy("_pid", *group_cols).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")

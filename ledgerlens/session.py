@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.distributed import at_most_rows
-
 TABLES = (
     "upload_rows",
     "upload_headers",
@@ -32,38 +31,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str, keep_order: bool =
 
     A table stored as fewer splits than the cluster has cores (one file with
     one row group, say) would run every per-row check in that many tasks, so
-    it is spread round-robin over the default parallelism, unless a capped
-    count shows it has at most ``SPREAD_MIN_ROWS`` rows.  Large tables
-    arrive in many splits and are read as they are; filters and column
-    pruning still reach the scan either way.
+    it is spread round-robin over the default parallelism if its files hold
+    more than ``SPREAD_MIN_BYTES``.  Large tables arrive in many splits and
+    are read as they are; filters and column pruning still reach the scan
+    either way.
     """
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     if keep_order:
         df = df.withColumn("_row_order", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target and not at_most_rows(df, SPREAD_MIN_ROWS):
+    if planned_bytes(df) > SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
     return df
 
 
-# Tables with at most this many rows (code lists, catalogs, whitelists) are
-# read as they are: spreading them costs a shuffle and gains nothing.
-SPREAD_MIN_ROWS = 10_000
+# Smaller tables (code lists, catalogs, whitelists) are read as they are:
+# spreading them costs a shuffle and gains nothing.
+SPREAD_MIN_BYTES = 256 * 1024
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``; for a table, its file size."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors for checkpoints and job output.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that setting is
-    absent (a local session, as in tests) is a fresh local folder created and
-    recorded, so a cluster always uses the location its operators configured.
+    It is the session's ``spark.checkpoint.dir``.  A session that runs inside
+    one process may leave the setting out and gets a fresh local folder; on a
+    cluster its absence is an error, because executors could not see that folder.
     """
+    context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if path:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(path)
+        return path
+    if not context.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-"))
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -79,6 +88,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Like :func:`cut_lineage`, but columnar: later reads fetch only the columns
+    they use.  The schema is passed on, so an empty result reads back as well.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "ledgerlens", cores: int = 8) -> SparkSession:
     """A local session configured the way the jobs expect (tests, benches)."""
     return (

@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -25,8 +24,6 @@ def data_root() -> str:
 def spark():
     session = local_session("ledgerlens-tests", cores=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-test-"))
     yield session
 
 
