@@ -148,7 +148,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
+    """``docs`` with ``fingerprint`` and ``component_id`` in place of ``text``.
 
     Words are runs of characters other than ASCII white space, in lower case
     for A-Z only; a fingerprint bit is set if more than half of the shingles'
@@ -158,14 +158,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
     Null and wordless texts have fingerprint 0 and are linked like others.
     Texts shorter than a shingle are one shingle.  Repeated rows are linked.
-    A null ``doc_id`` counts only where no other is reached.
+    A null ``doc_id`` counts only where no other is reached.  Columns already
+    named like a result are replaced.
     """
+    others = [c for c in docs.columns if c.lower() not in ("text", "fingerprint", "component_id")]
 
     @F.pandas_udf(LongType())
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    prints = stored(docs.select("doc_id", hashed(F.coalesce("text", F.lit(""))).alias("fingerprint")), "fingerprints")
+    prints = stored(docs.select(*others, hashed(F.coalesce("text", F.lit(""))).alias("fingerprint")), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
     roots = connected_components(near_fingerprints(distinct, max_bits))
     rooted = stored(
@@ -177,10 +179,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     smallest = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "fingerprints")
     named = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprints")
     return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        *others, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return near_duplicates(spark.read.parquet(os.path.join(data_dir, "documents.parquet")))
+    docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
+    return near_duplicates(docs.select("doc_id", "text"))
