@@ -21,6 +21,8 @@ from ledgerlens.session import stored
 MAX_EDITS = 2
 # Shorter lines, such as headings and list items, recur by chance and stay.
 MIN_CHARS = 40
+# Letters whose counts tell most lines apart before their texts are compared.
+COUNTED = "etanoirshdlwc, "
 LAST = (1 << 63) - 1
 
 
@@ -56,6 +58,25 @@ def lookups(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: Column) -> Column:
+    """The length and the counts of the ``COUNTED`` letters modulo 16, four bits each."""
+    counts = [F.length(line)] + [F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))) for x in COUNTED]
+    packed = F.lit(0).cast("long")
+    for number, count in enumerate(counts):
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(15)).cast("long"), 4 * number))
+    return packed
+
+
+def may_be_within(a: Column, b: Column, edits: int) -> Column:
+    """Whether the counts of two lines allow ``edits`` edits; each edit changes two counts by one at most."""
+    total = F.lit(0)
+    for number in range(len(COUNTED) + 1):
+        count_a, count_b = (F.shiftright(x, 4 * number).bitwiseAND(F.lit(15).cast("long")) for x in (a, b))
+        more = F.pmod(count_a - count_b, F.lit(16))
+        total = total + F.least(more, 16 - more)
+    return total <= 2 * edits
+
+
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``edits``.
 
@@ -104,13 +125,17 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
 def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``id`` of every line that is within ``edits`` of a line of an earlier document.
 
-    ``lines`` has distinct ``line``, a unique long ``id`` and ``first``, the
-    first document of the line.
+    ``lines`` has distinct ``line``, a unique long ``id``, ``first``, the first
+    document of the line, and ``letters``, its :func:`letter_counts`.
     """
     line = F.col("line")
-    listed = lines.select(F.explode(segments(line, edits)).alias("key"), F.col("id").alias("a"))
-    looked = lines.select(F.explode(lookups(line, edits)).alias("key"), F.col("id").alias("b"))
-    pairs = stored(listed.join(looked, "key").where("a != b").select("a", "b").distinct(), "line_pairs")
+    listed = lines.select(F.explode(segments(line, edits)).alias("key"), F.col("id").alias("a"), F.col("letters").alias("letters_a"))
+    looked = lines.select(F.explode(lookups(line, edits)).alias("key"), F.col("id").alias("b"), F.col("letters").alias("letters_b"))
+    # Lines of one length look each other up, and one of the two is enough.
+    same_length = F.col("letters_a").bitwiseXOR(F.col("letters_b")).bitwiseAND(F.lit(15)) == 0
+    once = ~same_length | (F.col("a") < F.col("b"))
+    possible = once & may_be_within(F.col("letters_a"), F.col("letters_b"), edits)
+    pairs = stored(listed.join(looked, "key").where(possible).select("a", "b").distinct(), "line_pairs")
     # Both texts of a pair come from one pass over the lines.
     members = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
     side = F.struct("id", "first", "line")
@@ -141,7 +166,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
     lines = stored(
         long_lines.groupBy("line")
         .agg(F.min("doc").alias("first"), F.count("*").alias("times"))
-        .withColumn("id", F.monotonically_increasing_id()),
+        .withColumns({"id": F.monotonically_increasing_id(), "letters": letter_counts(F.col("line"))}),
         "lines",
     )
     digest = F.unhex(F.md5("line"))
