@@ -119,8 +119,8 @@ class Examples:
         bounds = weights @ self.highest[terms]
         places, cosines = np.array([], int), np.array([])
         for block in np.argsort(-bounds, kind="stable").tolist():
-            # A margin for rounding keeps the search exact.
-            if bounds[block] <= 0 or len(places) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-9:
+            # A block that can only equal the last of the nearest does not bring them nearer.
+            if bounds[block] <= 0 or len(places) == NEIGHBOURS and bounds[block] <= cosines[-1] + 1e-12:
                 break
             scores = np.zeros(BLOCK_EXAMPLES)
             for term, weight in zip(terms, weights.tolist()):
