@@ -48,7 +48,7 @@ MONEY_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 DATE_LAYOUT = r"^([0-9]{4})(?:-([0-9]{1,2})-([0-9]{1,2})|/([0-9]{1,2})/([0-9]{1,2})|年([0-9]{1,2})月([0-9]{1,2})日)$"
 
 # Own and counterparty account numbers: 8 to 32 ASCII digits.
-ACCOUNT_PATTERN = r"^[0-9]{8,32}$"
+ACCOUNT_PATTERN = r"^[0-9]{8,32}\z"
 
 
 def col_(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from ledgerlens.functions.cells import (
 )
 from ledgerlens.operators.distributed import join_small
 from ledgerlens.schemas import CELL_COLUMNS, FACT_COLUMNS, HEADER_COLUMNS, LINEAGE
+from ledgerlens.session import NOT_WRITTEN
 
 FILE_KEY = ["batch_id", "source_file"]
 
@@ -83,8 +85,10 @@ def current_snapshot_path(spark: SparkSession, root: str) -> str | None:
             "value", F.input_file_name().alias("marker")
         )
         newest = markers.orderBy(F.col("marker").desc()).first()
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOT_WRITTEN:
+            return None
+        raise
     return None if newest is None else newest["value"]
 
 

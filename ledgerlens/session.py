@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,10 @@ def planned_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+# What Spark says of a path that is missing or holds no data file.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors for checkpoints and job output.
 
@@ -88,6 +93,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there.
+
+    Any other failure to read is an error, not an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in NOT_WRITTEN:
+            return None
+        raise
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.precheck import precheck
-from ledgerlens.schemas import CELL_COLUMNS, HEADER_SCHEMA, UPLOAD_ROW_SCHEMA
+from ledgerlens.schemas import CELL_COLUMNS, HEADER_SCHEMA, ISSUE_SCHEMA, UPLOAD_ROW_SCHEMA
+from ledgerlens.session import new_run_dir, read_if_written, read_table
 
 _ROW_COLS = ["batch_id", "source_file", "source_row_num", *CELL_COLUMNS]
 
@@ -52,8 +53,8 @@ def precheck_micro_batch(spark: SparkSession, whitelist: DataFrame | None, root:
         _replace_partitions(rows, state_rows, ["batch_id", "epoch"])
         _replace_partitions(heads, state_heads, ["batch_id", "epoch"])
         touched = batch.select("batch_id").distinct()
-        all_rows = _read_state(spark, state_rows)
-        all_heads = _read_state(spark, state_heads)
+        all_rows = read_if_written(spark, state_rows)
+        all_heads = read_if_written(spark, state_heads)
         if all_heads is None:
             return
         heads_now = all_heads.join(touched, "batch_id", "left_semi").dropDuplicates(["batch_id", "source_file"])
@@ -68,13 +69,6 @@ def precheck_micro_batch(spark: SparkSession, whitelist: DataFrame | None, root:
     return run
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def start_precheck_stream(
     spark: SparkSession,
     rows_path: str,
@@ -109,14 +103,12 @@ def start_precheck_stream(
 
 def read_stream_issues(spark: SparkSession, root: str) -> DataFrame:
     """The issue table maintained by the streaming precheck under ``root``."""
-    return spark.read.parquet(os.path.join(root, "issues"))
+    return spark.read.schema(ISSUE_SCHEMA).parquet(os.path.join(root, "issues"))
 
 
 def stream_upload_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming precheck over the upload tables to completion and
     return its issue table."""
-    from ledgerlens.session import new_run_dir, read_table
-
     root = new_run_dir(spark, "stream_precheck")
     query = start_precheck_stream(
         spark,
