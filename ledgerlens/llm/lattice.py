@@ -30,6 +30,8 @@ NEIGHBOURS = 3
 SCALE = 3.0
 # Vectors that are compared in one piece; cells with more are compared piece by piece.
 BLOCK_VECTORS = 1024
+# Linked pairs whose cells are compared in one step.
+PAIRS_AT_ONCE = 65_536
 
 
 def shortest_steps() -> np.ndarray:
@@ -104,35 +106,66 @@ def _listed(distinct: DataFrame) -> DataFrame:
     return named.select("unit", F.transform("names", lambda x: F.xxhash64(x)).alias("places"))
 
 
-def _compare(threshold: float):
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        """Links of the vectors of one cell: between two pieces, or within a piece."""
-        pair = pair.sort_values("unit", ignore_index=True)
-        vectors, places = unit_vectors(pair["embedding"]), np.array(pair["places"].tolist())
-        place, piece, copies = pair["place"].iloc[0], pair["piece"].to_numpy(), pair["copies"].to_numpy()
-        first, second = np.flatnonzero(piece == pair["low"].iloc[0]), np.flatnonzero(piece == pair["high"].iloc[0])
+def _links_within(rows: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame]:
+    """Links of the vectors of whole cells, all of one length, sorted by cell, pieces and unit."""
+    vectors, units, copies = unit_vectors(rows["embedding"]), rows["unit"].to_numpy(), rows["copies"].to_numpy()
+    places, place = np.array(rows["places"].tolist()).reshape(len(rows), TABLES, -1), rows["place"].to_numpy()
+    piece, low, high = (rows[c].to_numpy() for c in ("piece", "low", "high"))
+    ends = np.flatnonzero((place[1:] != place[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+    links, lowest = np.zeros(len(rows), np.int64), units.copy()
+
+    def count(x: np.ndarray, y: np.ndarray) -> None:
+        for start in range(0, len(x), PAIRS_AT_ONCE):
+            a, b = x[start : start + PAIRS_AT_ONCE], y[start : start + PAIRS_AT_ONCE]
+            # A pair that shares several cells counts in the lowest one.
+            shared = (places[a][:, :, :, None] == places[b][:, :, None, :]).any(axis=3)
+            new = ~(shared & (places[a] < place[a][:, None, None])).any(axis=(1, 2))
+            a, b = a[new], b[new]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            np.minimum.at(lowest, a, units[b])
+            np.minimum.at(lowest, b, units[a])
+
+    waiting, size = [], 0
+    for start, end in zip([0, *ends], [*ends, len(rows)]):
+        within = low[start] == high[start]
+        if within:
+            first = second = np.arange(start, end)
+        else:
+            first, second = (start + np.flatnonzero(piece[start:end] == n) for n in (low[start], high[start]))
         a, b = np.nonzero(vectors[first] @ vectors[second].T >= threshold)
-        a, b = first[a], second[b]
-        if pair["low"].iloc[0] == pair["high"].iloc[0]:
+        if within:
             a, b = a[a < b], b[a < b]
-        # A pair that shares several cells counts in the lowest one.
-        links = np.zeros(len(pair), np.int64)
-        lowest = np.arange(len(pair))
-        for start in range(0, len(a), 65_536):
-            x, y = a[start : start + 65_536], b[start : start + 65_536]
-            counts = np.ones(len(x), bool)
-            for column in places.T:
-                earlier = column[x] < place
-                shared = (places[y] == column[x][:, None]).any(axis=1)
-                counts &= ~(earlier & shared)
-            x, y = x[counts], y[counts]
-            np.add.at(links, x, copies[y])
-            np.add.at(links, y, copies[x])
-            np.minimum.at(lowest, x, y)
-            np.minimum.at(lowest, y, x)
-        units = pair["unit"].to_numpy()
-        found = links > 0
-        return pd.DataFrame({"unit": units[found], "links": links[found], "other": units[lowest[found]]})
+        if len(a):
+            waiting.append((first[a], second[b]))
+            size += len(a)
+        if size >= PAIRS_AT_ONCE:
+            count(*map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+    if waiting:
+        count(*map(np.concatenate, zip(*waiting)))
+    found = links > 0
+    yield pd.DataFrame({"unit": units[found], "links": links[found], "other": lowest[found]})
+
+
+def _compare(threshold: float):
+    cell = ["place", "low", "high"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links within the cells of a sorted partition; a cell that a batch cuts waits for its rest."""
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            last = (batch[cell] == batch[cell].iloc[-1]).all(axis=1).to_numpy()
+            begins = int(last.argmax())
+            if waiting and begins == 0 and (waiting[-1][cell].iloc[-1] == batch[cell].iloc[0]).all():
+                waiting.append(batch)
+                continue
+            whole = pd.concat([*waiting, batch.iloc[:begins]], ignore_index=True)
+            waiting = [batch.iloc[begins:]]
+            for _, rows in whole.groupby(whole["embedding"].map(len)):
+                yield from _links_within(rows, threshold)
+        if waiting:
+            yield from _links_within(pd.concat(waiting, ignore_index=True), threshold)
 
     return compare
 
@@ -183,7 +216,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         .drop("partner", "pieces")
     )
     found = stored(
-        pairs.groupBy("place", "low", "high").applyInPandas(_compare(threshold), "unit long, links long, other long"),
+        pairs.repartition("place", "low", "high")
+        .sortWithinPartitions("place", "low", "high", "unit")
+        .mapInPandas(_compare(threshold), "unit long, links long, other long"),
         "vector_links",
     )
     roots = connected_components(found.select("unit", "other"))
