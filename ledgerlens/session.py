@@ -109,11 +109,11 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
-    Like :func:`cut_lineage`, but columnar: later reads fetch only the columns
-    they use.  The schema is passed on, so an empty result reads back as well.
+    Like :func:`cut_lineage`, but columnar and compressed more: later reads
+    fetch only the columns they use.  The schema is passed on, so an empty result reads back as well.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
