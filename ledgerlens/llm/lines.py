@@ -44,7 +44,8 @@ def segments(line: Column, edits: int) -> Column:
 
 
 def lookups(line: Column, edits: int) -> Column:
-    """Index keys of the segments that a line at most ``edits`` shorter may share with ``line``.
+    """Index keys of the segments that a line at most ``edits`` shorter may share with ``line``,
+    without the line's own :func:`segments`.
 
     If segment n is the first one unchanged, at most n edits lie before it and
     at most ``edits - n`` after it, which leaves few places for it.
@@ -54,17 +55,21 @@ def lookups(line: Column, edits: int) -> Column:
         length = F.length(line) - shorter
         for n in range(edits + 1):
             for shift in range(max(-n, shorter - (edits - n)), min(n, shorter + edits - n) + 1):
-                keys.append(_slot(line, length, n, _start(length, n, edits) + shift, edits))
+                if shorter or shift:
+                    keys.append(_slot(line, length, n, _start(length, n, edits) + shift, edits))
     return F.array(*keys)
 
 
 def letter_counts(line: Column) -> Column:
     """The length and the counts of the ``COUNTED`` letters modulo 16, four bits each."""
-    counts = [F.length(line)] + [F.length(line) - F.length(F.replace(line, F.lit(x), F.lit(""))) for x in COUNTED]
-    packed = F.lit(0).cast("long")
-    for number, count in enumerate(counts):
-        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND(F.lit(15)).cast("long"), 4 * number))
-    return packed
+
+    def add(packed: Column, letter: Column) -> Column:
+        count = F.octet_length(line) - F.octet_length(F.replace(line, letter, F.lit("")))
+        return F.shiftleft(packed, 4).bitwiseOR(count.bitwiseAND(F.lit(15)).cast("long"))
+
+    # The length comes last and takes the lowest bits.
+    counted = F.aggregate(F.array(*map(F.lit, COUNTED)), F.lit(0).cast("long"), add)
+    return F.shiftleft(counted, 4).bitwiseOR(F.length(line).bitwiseAND(F.lit(15)).cast("long"))
 
 
 def may_be_within(a: Column, b: Column, edits: int) -> Column:
@@ -131,16 +136,18 @@ def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     line = F.col("line")
     listed = lines.select(F.explode(segments(line, edits)).alias("key"), F.col("id").alias("a"), F.col("letters").alias("letters_a"))
     looked = lines.select(F.explode(lookups(line, edits)).alias("key"), F.col("id").alias("b"), F.col("letters").alias("letters_b"))
-    # Lines of one length look each other up, and one of the two is enough.
+    alike = listed.withColumnsRenamed({"a": "b", "letters_a": "letters_b"})
+    # Lines of one length meet in both orders, and one of the two is enough.
     same_length = F.col("letters_a").bitwiseXOR(F.col("letters_b")).bitwiseAND(F.lit(15)) == 0
     once = ~same_length | (F.col("a") < F.col("b"))
     possible = once & may_be_within(F.col("letters_a"), F.col("letters_b"), edits)
-    pairs = stored(listed.join(looked, "key").where(possible).select("a", "b").distinct(), "line_pairs")
+    met = [listed.join(other, "key").where(possible).select("a", "b") for other in (alike, looked)]
+    pairs = stored(met[0].unionByName(met[1]).distinct(), "line_pairs")
     # Both texts of a pair come from one pass over the lines.
     members = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
     side = F.struct("id", "first", "line")
-    met = members.join(lines, "id").groupBy("a", "b").agg(F.min(side).alias("x"), F.max(side).alias("y"))
-    near = met.where(F.col("x.first") != F.col("y.first")).where(within_edits(F.col("x.line"), F.col("y.line"), edits))
+    sides = members.join(lines, "id").groupBy("a", "b").agg(F.min(side).alias("x"), F.max(side).alias("y"))
+    near = sides.where(F.col("x.first") != F.col("y.first")).where(within_edits(F.col("x.line"), F.col("y.line"), edits))
     return near.select(F.when(F.col("x.first") > F.col("y.first"), F.col("x.id")).otherwise(F.col("y.id")).alias("id")).distinct()
 
 
