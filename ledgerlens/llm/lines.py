@@ -22,7 +22,7 @@ MAX_EDITS = 2
 # Shorter lines, such as headings and list items, recur by chance and stay.
 MIN_CHARS = 40
 # Letters whose counts tell most lines apart before their texts are compared.
-COUNTED = "etanoirshdlwc, "
+COUNTED = " etanoirshdlwc"
 LAST = (1 << 63) - 1
 
 
@@ -61,22 +61,35 @@ def lookups(line: Column, edits: int) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """The length and the counts of the ``COUNTED`` letters modulo 16, four bits each."""
+    """A line's length, and its bytes before and after taking out each of the ``COUNTED`` letters in turn.
 
-    def add(packed: Column, letter: Column) -> Column:
-        count = F.octet_length(line) - F.octet_length(F.replace(line, letter, F.lit("")))
-        return F.shiftleft(packed, 4).bitwiseOR(count.bitwiseAND(F.lit(15)).cast("long"))
+    All are modulo 16, in four bits each.  The text gets shorter with each letter, and so does the work.
+    """
+
+    def add(sizes: Column, size: Column) -> Column:
+        return F.shiftleft(sizes, 4).bitwiseOR(size.bitwiseAND(F.lit(15)).cast("long"))
 
-    # The length comes last and takes the lowest bits.
-    counted = F.aggregate(F.array(*map(F.lit, COUNTED)), F.lit(0).cast("long"), add)
-    return F.shiftleft(counted, 4).bitwiseOR(F.length(line).bitwiseAND(F.lit(15)).cast("long"))
+    sizes = F.aggregate(
+        F.array(*map(F.lit, COUNTED)),
+        F.struct(line.alias("rest"), F.lit(0).cast("long").alias("sizes")),
+        lambda state, letter: F.struct(
+            F.replace(state["rest"], letter, F.lit("")).alias("rest"),
+            add(state["sizes"], F.octet_length(state["rest"])).alias("sizes"),
+        ),
+        lambda state: add(state["sizes"], F.octet_length(state["rest"])),
+    )
+    return add(sizes, F.length(line))
 
 
 def may_be_within(a: Column, b: Column, edits: int) -> Column:
     """Whether the counts of two lines allow ``edits`` edits; each edit changes two counts by one at most."""
+
+    def counts(packed: Column) -> list[Column]:
+        length, *sizes = (F.shiftright(packed, 4 * n).bitwiseAND(F.lit(15).cast("long")) for n in range(len(COUNTED) + 2))
+        return [length] + [before - after for after, before in zip(sizes, sizes[1:])]
+
     total = F.lit(0)
-    for number in range(len(COUNTED) + 1):
-        count_a, count_b = (F.shiftright(x, 4 * number).bitwiseAND(F.lit(15).cast("long")) for x in (a, b))
+    for count_a, count_b in zip(counts(a), counts(b)):
         more = F.pmod(count_a - count_b, F.lit(16))
         total = total + F.least(more, 16 - more)
     return total <= 2 * edits
