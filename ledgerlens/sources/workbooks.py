@@ -162,7 +162,8 @@ def write_workbooks(rows: DataFrame, headers: DataFrame, out_dir: str) -> DataFr
     """Write each file's upload rows back as a workbook under
     ``out_dir/batch_id=<id>/<source_file>`` with the file's own header row.
 
-    Sheet row numbers are kept (gaps become empty rows).  A file is written by
+    Sheet row numbers are kept (gaps become empty rows), so of rows with one
+    number the first is written, and the manifest counts written rows.  A file is written by
     one task per part of at most one sheet of rows.  Returns the manifest.
     """
     keyed = rows.withColumn("_part", F.floor((F.col("source_row_num") - 2) / SHEET_DATA_ROWS).cast("int"))
@@ -185,6 +186,7 @@ def write_workbooks(rows: DataFrame, headers: DataFrame, out_dir: str) -> DataFr
             seen.add(h)
             cols.append(col)
         out_rows = []
+        written = 0
         next_row = first_row
         for rec in pdf.itertuples(index=False):
             r = int(rec.source_row_num)
@@ -193,9 +195,10 @@ def write_workbooks(rows: DataFrame, headers: DataFrame, out_dir: str) -> DataFr
             out_rows.extend([[None] * len(cols)] * (r - next_row))
             out_rows.append([getattr(rec, c) if c else None for c in cols])
             next_row = r + 1
+            written += 1
         path = os.path.join(out_dir, f"batch_id={batch_id}", _part_name(source_file, int(part)))
         _write_bytes(path, xlsx.write_sheet(sheet_headers, out_rows))
-        return pd.DataFrame([{"batch_id": batch_id, "source_file": source_file, "part": int(part), "path": path, "rows": len(pdf)}])
+        return pd.DataFrame([{"batch_id": batch_id, "source_file": source_file, "part": int(part), "path": path, "rows": written}])
 
     return data.groupBy("batch_id", "source_file", "_part").applyInPandas(write, _MANIFEST)
 

@@ -14,14 +14,13 @@ import datetime
 import io
 import re
 import zipfile
+from typing import IO
 from xml.etree import ElementTree as ET
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-# Largest decompressed part accepted, to refuse zip bombs.
-MAX_PART_BYTES = 512 * 1024 * 1024
 # Rows of one sheet, header included.
 MAX_SHEET_ROWS = 1_048_576
 
@@ -34,13 +33,6 @@ class WorkbookError(ValueError):
     """The file is not a readable workbook."""
 
 
-def _part(z: zipfile.ZipFile, name: str) -> bytes:
-    info = z.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"part {name} is too large")
-    return z.read(name)
-
-
 def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -62,12 +54,12 @@ def _text(el) -> str:
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(_part(z, "xl/workbook.xml"))
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheet = wb.find(f"{NS}sheets/{NS}sheet")
     if sheet is None:
         raise WorkbookError("workbook has no sheet")
     rid = sheet.get(f"{REL_NS}id")
-    rels = ET.fromstring(_part(z, "xl/_rels/workbook.xml.rels"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(f"{PKG_REL_NS}Relationship"):
         if rel.get("Id") == rid:
             target = rel.get("Target")
@@ -78,7 +70,7 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
     if "xl/styles.xml" not in z.namelist():
         return set()
-    styles = ET.fromstring(_part(z, "xl/styles.xml"))
+    styles = ET.fromstring(z.read("xl/styles.xml"))
     custom = {}
     for fmt in styles.iter(f"{NS}numFmt"):
         code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", fmt.get("formatCode", "")).lower()
@@ -112,30 +104,17 @@ def _number_text(value: str) -> str:
     return value
 
 
-def read_first_sheet(data: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
-    """Header texts of row 1 and the data rows (sheet row number, cells).
+def _sheet_rows(sheet: IO[bytes], shared: list[str], date_styles: set[int], epoch_1904: bool) -> dict[int, dict[int, str]]:
+    """Cells by row number and column of all rows that have any.
 
-    Empty cells are None.  Interior empty rows are returned with all cells
-    None; trailing empty rows are dropped.
+    The sheet is read as a stream: only the texts of its cells are kept, not its markup.
     """
-    try:
-        z = zipfile.ZipFile(io.BytesIO(data))
-        sheet_path = _first_sheet_path(z)
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(_part(z, "xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall(f"{NS}si")]
-        date_styles = _date_styles(z)
-        wb = ET.fromstring(_part(z, "xl/workbook.xml"))
-        pr = wb.find(f"{NS}workbookPr")
-        epoch_1904 = pr is not None and pr.get("date1904") in ("1", "true")
-        sheet = ET.fromstring(_part(z, sheet_path))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError) as e:
-        raise WorkbookError(str(e)) from e
-
     rows: dict[int, dict[int, str]] = {}
-    for row in sheet.iter(f"{NS}row"):
-        r = int(row.get("r")) if row.get("r") else (max(rows) + 1 if rows else 1)
+    last = 0
+    for _, row in ET.iterparse(sheet):
+        if row.tag != f"{NS}row":
+            continue
+        last = r = int(row.get("r") or last + 1)
         cells: dict[int, str] = {}
         next_col = 0
         for c in row.findall(f"{NS}c"):
@@ -163,6 +142,32 @@ def read_first_sheet(data: bytes) -> tuple[list[str], list[tuple[int, list[str |
                 cells[col] = val
         if cells:
             rows[r] = cells
+        row.clear()
+    return rows
+
+
+def read_first_sheet(data: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
+    """Header texts of row 1 and the data rows (sheet row number, cells).
+
+    Empty cells are None.  Interior empty rows are returned with all cells
+    None; trailing empty rows are dropped.
+    """
+    try:
+        z = zipfile.ZipFile(io.BytesIO(data))
+        sheet_path = _first_sheet_path(z)
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.findall(f"{NS}si")]
+        date_styles = _date_styles(z)
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        pr = wb.find(f"{NS}workbookPr")
+        epoch_1904 = pr is not None and pr.get("date1904") in ("1", "true")
+        with z.open(sheet_path) as sheet:
+            rows = _sheet_rows(sheet, shared, date_styles, epoch_1904)
+    except (zipfile.BadZipFile, KeyError, ET.ParseError) as e:
+        raise WorkbookError(str(e)) from e
+
     header_cells = rows.pop(1, {})
     width = max(header_cells) + 1 if header_cells else 0
     headers = [header_cells.get(i, f"Unnamed: {i}") for i in range(width)]
