@@ -106,13 +106,27 @@ def _listed(distinct: DataFrame) -> DataFrame:
     return named.select("unit", F.transform("names", lambda x: F.xxhash64(x)).alias("places"))
 
 
+def join_sets(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the sets of nodes ``a`` and ``b``, pair by pair; ``roots`` has the lowest node of each node's set."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
 def _links_within(rows: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame]:
-    """Links of the vectors of whole cells, all of one length, sorted by cell, pieces and unit."""
+    """Links of the vectors of whole cells, all of one length, sorted by cell, pieces and unit.
+
+    Each vector comes with the number of its links and the lowest unit that links within ``rows`` reach.
+    """
     vectors, units, copies = unit_vectors(rows["embedding"]), rows["unit"].to_numpy(), rows["copies"].to_numpy()
     places, place = np.array(rows["places"].tolist()).reshape(len(rows), TABLES, -1), rows["place"].to_numpy()
     piece, low, high = (rows[c].to_numpy() for c in ("piece", "low", "high"))
     ends = np.flatnonzero((place[1:] != place[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
-    links, lowest = np.zeros(len(rows), np.int64), units.copy()
+    links = np.zeros(len(rows), np.int64)
+    distinct, node = np.unique(units, return_inverse=True)
+    roots = np.arange(len(distinct))
 
     def count(x: np.ndarray, y: np.ndarray) -> None:
         for start in range(0, len(x), PAIRS_AT_ONCE):
@@ -123,8 +137,7 @@ def _links_within(rows: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame
             a, b = a[new], b[new]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            np.minimum.at(lowest, a, units[b])
-            np.minimum.at(lowest, b, units[a])
+            join_sets(roots, node[a], node[b])
 
     waiting, size = [], 0
     for start, end in zip([0, *ends], [*ends, len(rows)]):
@@ -145,7 +158,7 @@ def _links_within(rows: pd.DataFrame, threshold: float) -> Iterator[pd.DataFrame
     if waiting:
         count(*map(np.concatenate, zip(*waiting)))
     found = links > 0
-    yield pd.DataFrame({"unit": units[found], "links": links[found], "other": lowest[found]})
+    yield pd.DataFrame({"unit": units[found], "links": links[found], "other": distinct[roots[node[found]]]})
 
 
 def _compare(threshold: float):
