@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlens.session import stored
 
 MAX_EDITS = 2
-# Shorter lines, such as headings and list items, recur by chance and stay.
+# Shorter lines are compared exactly only; two edits could turn one into an unrelated other.
 MIN_CHARS = 40
+# Documents that a shorter line must be in before it counts as repeated.
+SHORT_DOCS = 10
 # Letters whose counts tell most lines apart before their texts are compared.
 COUNTED = " etanoirshdlwc"
 LAST = (1 << 63) - 1
@@ -164,6 +166,18 @@ def near_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     return near.select(F.when(F.col("x.first") > F.col("y.first"), F.col("x.id")).otherwise(F.col("y.id")).alias("id")).distinct()
 
 
+def recurring_short_lines(short_lines: DataFrame, n_docs: int) -> DataFrame:
+    """``line`` and ``first`` document of the short lines that are in more documents than chance explains.
+
+    Written text carries about one bit a character, so a given line of n
+    characters turns up by itself in one of 2^n documents.  That spares the
+    likes of "Yes." and "}", but not "All rights reserved.".
+    """
+    counted = short_lines.groupBy("line").agg(F.min("doc").alias("first"), F.count_distinct("doc").alias("documents"))
+    by_chance = n_docs / F.pow(F.lit(2.0), F.length("line"))
+    return counted.where(F.col("documents") >= F.greatest(F.lit(float(SHORT_DOCS)), by_chance)).select("line", "first")
+
+
 def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number in ``removed_lines``.
 
@@ -171,7 +185,8 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
     smallest ``doc_id`` that has it, at its first place there.  All its other
     occurrences go, and so does a line within ``edits`` edits of a line in a
     document with a smaller ``doc_id``.  Nearly equal lines within one document,
-    such as rows of a table, stay.
+    such as rows of a table, stay.  Shorter lines go in the same way if they are
+    equal and :func:`recurring_short_lines` has them; blank ones stay.
 
     Null and empty texts are returned as they are.  Rows with one ``doc_id``
     count as one document, and those without as the last.  A column
@@ -189,6 +204,11 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
         .withColumns({"id": F.monotonically_increasing_id(), "letters": letter_counts(F.col("line"))}),
         "lines",
     )
+    short = F.filter(split, lambda line: (F.length(line) < min_chars) & line.rlike(r"\S"))
+    recurring = stored(
+        recurring_short_lines(docs.select(order.alias("doc"), F.explode(F.array_distinct(short)).alias("line")), docs.count()),
+        "repeated_lines",
+    )
     digest = F.unhex(F.md5("line"))
     near = near_lines(lines, edits).withColumn("near", F.lit(True))
     repeated = stored(
@@ -198,9 +218,15 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: i
         "repeated_lines",
     )
     # Ordered by line and place, an occurrence in the line's first document goes if it follows another.
+    long_found = long_lines.select("doc", "body", "place", digest.alias("digest")).join(repeated, "digest")
+    short_found = (
+        docs.select(order.alias("doc"), body.alias("body"), F.posexplode(split).alias("place", "line"))
+        .where(F.length("line") < min_chars)
+        .join(recurring, "line")
+        .select("doc", "body", "place", digest.alias("digest"), "first", F.lit(False).alias("near"))
+    )
     found = (
-        long_lines.select("doc", "body", "place", digest.alias("digest"))
-        .join(repeated, "digest")
+        long_found.unionByName(short_found)
         .groupBy("doc", "body")
         .agg(F.array_sort(F.collect_set(F.struct("digest", "place", (F.col("near") | (F.col("first") != F.col("doc"))).alias("goes")))).alias("found"))
     )
