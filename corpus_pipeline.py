@@ -23,11 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that others have; those left without a line of their own go."""
+    """Documents without lines that others have; those of which only blank lines are left go."""
     cleaned = lines.without_repeated_lines(docs)
-    own = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= lines.MIN_CHARS)
     return (
-        cleaned.where((F.col("removed_lines") == 0) | own)
+        cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
         .select(docs.columns)
     )
