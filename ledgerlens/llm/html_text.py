@@ -3,9 +3,12 @@
 A streaming parser turns a page into lines of text, each with the tags that
 came with it and the elements around it.  Content has much text and few tags,
 so the ratio of the two, smoothed over neighbouring lines by a Gaussian, splits
-lines at a threshold into content and boilerplate.  The element that encloses
-most of the content lines is the content region; all its lines are returned,
-short ones as well, except those inside elements marked as boilerplate.
+lines at a threshold into content and boilerplate.  The content region is the
+article or main element with most of the content lines, or without those the
+smallest element that holds them all.  All its lines are returned, short ones
+as well, except those inside elements marked as boilerplate.  On pages without
+an article or main element, so are lines elsewhere that are not just links,
+such as headings and introductions.
 """
 
 from __future__ import annotations
@@ -43,23 +46,26 @@ SMOOTHING = 1.0
 
 
 class Lines(HTMLParser):
-    """Collects ``lines``: text, number of tags, regions around it, whether it is boilerplate."""
+    """Collects ``lines``: text, number of tags, regions around it, whether it is boilerplate, whether it is just links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.open: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.regions: list[int] = []
         self.names: list[str] = []
         self.text: list[str] = []
         self.tags = 0
         self.hidden = 0
+        self.links = 0
+        self.plain = False
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(self.regions), self.hidden > 0))
+            self.lines.append((text, self.tags, tuple(self.regions), self.hidden > 0, not self.plain))
             self.tags = 0
         self.text = []
+        self.plain = False
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -69,14 +75,16 @@ class Lines(HTMLParser):
             return
         given = dict(attrs)
         # The head of an article belongs to it.
-        drops = tag in BOILERPLATE and not (tag == "header" and any(x in ("article", "main") for x, _ in self.open))
+        drops = tag in BOILERPLATE and not (tag == "header" and any(x in ("article", "main") for x, *_ in self.open))
         if not drops and tag not in UNMARKED:
             marks = " ".join(given.get(x) or "" for x in ("id", "class", "role")).lower()
             drops = bool(MARKED.search(marks.replace("_", "-")))
         style = (given.get("style") or "").replace(" ", "").lower()
         drops = drops or "hidden" in given or "display:none" in style
-        self.open.append((tag, drops))
+        link = tag == "a" and "href" in given
+        self.open.append((tag, drops, link))
         self.hidden += drops
+        self.links += link
         if tag in REGIONS:
             self.regions.append(len(self.names))
             self.names.append(tag)
@@ -89,10 +97,11 @@ class Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        if any(name == tag for name, _ in self.open):
+        if any(name == tag for name, *_ in self.open):
             while True:
-                name, drops = self.open.pop()
+                name, drops, link = self.open.pop()
                 self.hidden -= drops
+                self.links -= link
                 if name in REGIONS:
                     self.regions.pop()
                 if name == tag:
@@ -100,6 +109,7 @@ class Lines(HTMLParser):
 
     def handle_data(self, data):
         self.text.append(data)
+        self.plain = self.plain or not self.links and any(map(str.isalnum, data))
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -122,20 +132,24 @@ def main_text(html: str) -> str:
     sizes = np.array([len(text) for text, *_ in named or lines])
     ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, *_ in named or lines]))
     content = ratios >= min(ratios.mean(), ratios.max())
+    if not named:
+        shared = set.intersection(*(set(line[2]) for line, counts in zip(lines, content.tolist()) if counts))
+        region = max(shared, default=None)
+        return " ".join(text for text, _, regions, _, linked in lines if not linked or region is None or region in regions)
     inside: Counter = Counter()
-    for (_, _, regions, _), size, counts in zip(named or lines, sizes.tolist(), content.tolist()):
+    for line, size, counts in zip(named, sizes.tolist(), content.tolist()):
         if counts:
-            inside.update(dict.fromkeys(regions, size))
-    if not inside:
-        return " ".join(text for text, *_ in lines)
+            inside.update(dict.fromkeys(line[2], size))
     # The innermost element with most of the content; regions are numbered from the outside in.
-    half = sizes[content].sum() / 2
-    region = max(x for x, size in inside.items() if size > half) if max(inside.values()) > half else min(inside)
-    if named:
-        # A section of an article is not the whole article.
-        around = next(regions for _, _, regions, _ in named if region in regions)
-        region = next((x for x in around if page.names[x] == "article"), around[0] if page.names[around[0]] == "main" else region)
-    return " ".join(text for text, _, regions, _ in lines if region in regions)
+    most = [x for x, size in inside.items() if size > sizes[content].sum() / 2]
+    if not most:
+        return " ".join(text for text, *_ in named)
+    region = max(most)
+    # A section of an article or main element is not the whole of it.
+    around = next(line[2][: line[2].index(region) + 1] for line in named if region in line[2])
+    whole = [x for tag in ("article", "main") for x in around if page.names[x] == tag]
+    region = whole[0] if whole else region
+    return " ".join(line[0] for line in named if region in line[2])
 
 
 @F.pandas_udf(StringType())
