@@ -40,6 +40,8 @@ MARKED = re.compile(
     r"|navbar|navigation|breadcrumbs?|masthead|footer|comments?|disqus|replies|respond|share|sharing|social|related"
     r"|recommended|newsletter|subscribe|signup|popup|modal|widget|pagination|complementary|contentinfo|search)(?![a-z])"
 )
+# "no-sidebar" or "page-with-comments" tells how an element is laid out, not what it is.
+MODIFIER = re.compile(r"(?<![a-z])(has|have|no|not|with|without)-[\w-]*")
 # Page-wide elements carry marks such as "has-sidebar" that say nothing about their text.
 UNMARKED = frozenset("html body main article".split())
 SMOOTHING = 1.0
@@ -51,18 +53,25 @@ class Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.regions: list[int] = []
         self.names: list[str] = []
         self.text: list[str] = []
         self.tags = 0
         self.hidden = 0
         self.links = 0
+        # Open elements whose id, class or role tells of boilerplate, and those around each line.
+        self.marks: list[int] = []
+        self.marked: list[tuple[int, ...]] = []
+        self.n_marks = 0
+        # Rank, region and marks of each article and main element.
+        self.bodies: list[tuple[int, int, tuple[int, ...]]] = []
         self.plain = False
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.lines.append((text, self.tags, tuple(self.regions), self.hidden > 0, not self.plain))
+            self.marked.append(tuple(self.marks))
             self.tags = 0
         self.text = []
         self.plain = False
@@ -76,13 +85,20 @@ class Lines(HTMLParser):
         given = dict(attrs)
         # The head of an article belongs to it.
         drops = tag in BOILERPLATE and not (tag == "header" and any(x in ("article", "main") for x, *_ in self.open))
+        marked = False
         if not drops and tag not in UNMARKED:
             marks = " ".join(given.get(x) or "" for x in ("id", "class", "role")).lower()
-            drops = bool(MARKED.search(marks.replace("_", "-")))
+            marked = bool(MARKED.search(MODIFIER.sub("", marks.replace("_", "-"))))
         style = (given.get("style") or "").replace(" ", "").lower()
         drops = drops or "hidden" in given or "display:none" in style
         link = tag == "a" and "href" in given
-        self.open.append((tag, drops, link))
+        if marked:
+            self.marks.append(self.n_marks)
+            self.n_marks += 1
+        if tag in ("article", "main") and not self.hidden and not drops:
+            rank = 1 if tag == "main" else 0 if any(x == "main" for x, *_ in self.open) else 2
+            self.bodies.append((rank, len(self.names), tuple(self.marks)))
+        self.open.append((tag, drops, link, marked))
         self.hidden += drops
         self.links += link
         if tag in REGIONS:
@@ -99,7 +115,9 @@ class Lines(HTMLParser):
         self.tags += 1
         if any(name == tag for name, *_ in self.open):
             while True:
-                name, drops, link = self.open.pop()
+                name, drops, link, marked = self.open.pop()
+                if marked:
+                    self.marks.pop()
                 self.hidden -= drops
                 self.links -= link
                 if name in REGIONS:
@@ -112,6 +130,25 @@ class Lines(HTMLParser):
         self.plain = self.plain or not self.links and any(map(str.isalnum, data))
 
 
+def visible_lines(page: Lines) -> list[tuple[str, int, tuple[int, ...], bool, bool]]:
+    """Lines outside boilerplate.
+
+    A mark hides nothing if its element contains the body of the page, or most
+    of the body's text.  The body is the first article in a main element, else
+    the main element, else the first article, else the whole page.
+    """
+    shown = [(line, marks) for line, marks in zip(page.lines, page.marked) if not line[3]]
+    _, body, spared = min(page.bodies, default=(0, None, ()))
+    sizes: Counter = Counter()
+    total = 0
+    for (text, _, regions, *_), marks in shown:
+        if body is None or body in regions:
+            total += len(text)
+            sizes.update(dict.fromkeys(marks, len(text)))
+    spared = {*spared, *(mark for mark, size in sizes.items() if size > total / 2)}
+    return [line for line, marks in shown if spared.issuperset(marks)]
+
+
 def smoothed(ratios: np.ndarray) -> np.ndarray:
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SMOOTHING**2))
@@ -125,7 +162,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = [line for line in page.lines if not line[3]]
+    lines = visible_lines(page)
     if not lines:
         return ""
     named = [line for line in lines if any(page.names[x] in ("article", "main") for x in line[2])]
