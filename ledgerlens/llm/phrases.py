@@ -37,7 +37,9 @@ SAMPLE_SLACK = 0.6
 ABSORBED_PERCENT = 80
 PER_LANGUAGE = 2000
 
-TABLE_BITS = 1 << 27
+TABLE_BITS = 1 << 26
+# Tasks put the table together in parts of this size.
+PART_BITS = 1 << 20
 # Bytes of text whose phrases are counted together.
 CHUNK_BYTES = 8_000_000
 # A byte that UTF-8 does not use stands between pieces of text.
@@ -152,13 +154,20 @@ def table_place(langs: pd.Series, phrases: pd.Series) -> pd.Series:
     return pd.Series(places, dtype="int64")
 
 
+def pack(batch: pd.DataFrame) -> pd.DataFrame:
+    """One part of the bit table as bytes, from the places of its bits."""
+    bits = np.zeros(PART_BITS, np.uint8)
+    bits[batch["place"].to_numpy() % PART_BITS] = 1
+    return pd.DataFrame({"part": [batch["place"].iloc[0] // PART_BITS], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+
 def mark(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """``table`` with the bits of ``phrases`` set; at most one row for every 64 bits comes to the driver."""
-    place = phrases.select(table_place("lang", "phrase").alias("place"))
-    bits = F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))"))
-    rows = place.groupBy(F.shiftright("place", 6).alias("at")).agg(bits.alias("bits")).toPandas()
+    """``table`` with the bits of ``phrases`` set; the driver receives no more than the table's size."""
+    places = phrases.select(table_place("lang", "phrase").alias("place")).distinct()
+    parts = places.groupBy(F.expr(f"place div {PART_BITS}")).applyInPandas(pack, "part long, bits binary")
     marked = table.copy()
-    marked[rows["at"].to_numpy(np.int64)] |= rows["bits"].to_numpy(np.int64).view(np.uint64)
+    for part, bits in parts.toLocalIterator():
+        marked[part * PART_BITS // 64 :][: PART_BITS // 64] |= np.frombuffer(bits, np.uint64)
     return marked
 
 
