@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import month_start
 from ledgerlens.operators import analytics as A
+from ledgerlens.operators import fact_store as FS
 from ledgerlens.operators import field_rules as R
 from ledgerlens.operators import governance as G
 from ledgerlens.operators import precheck as P
@@ -225,14 +226,15 @@ def incoming_rows(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def merge_fact_versions(spark, d):
-    """Merge every batch uploaded from ``MERGE_FROM`` on into the fact."""
+    """Merge every batch uploaded from ``MERGE_FROM`` on into the stored fact."""
     batches = _t(spark, d, "upload_batches").filter(F.col("uploaded_at") >= F.lit(MERGE_FROM).cast("timestamp"))
     rows = read_table(spark, d, "upload_rows", keep_order=True).join(batches.select("batch_id"), "batch_id", "left_semi")
     heads = _t(spark, d, "upload_headers").join(batches.select("batch_id"), "batch_id", "left_semi")
     files = heads.select("batch_id", "source_file").unionByName(rows.select("batch_id", "source_file")).distinct()
     uploads = files.join(batches.select("batch_id", F.col("uploaded_at").alias("at")), "batch_id")
-    merged = S.merge_versions(_t(spark, d, "txn_fact"), incoming_rows(rows, _t(spark, d, "category_codes")), uploads)
-    return merged.select(
+    root = new_run_dir(spark, "merged_fact")
+    FS.apply_uploads(spark, root, incoming_rows(rows, _t(spark, d, "category_codes")), uploads, _t(spark, d, "txn_fact"))
+    return FS.read_fact(spark, root).select(
         "source_file", "source_row_num", "valid_from", "valid_to", "is_current", "created_at", "updated_at",
         "batch_id", "currency", "biz_date", "bank_account", "category_l2_code", "expense_amt", "income_amt",
         "remark", "txn_id",
