@@ -41,7 +41,7 @@ TABLE_BITS = 1 << 26
 # Tasks put the table together in parts of this size.
 PART_BITS = 1 << 20
 # Bytes of text whose phrases are counted together.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 # A byte that UTF-8 does not use stands between pieces of text.
 BREAK = b"\xff"
 LOWERED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
