@@ -455,6 +455,9 @@ def _duck_standardized() -> str:
     return f"SELECT batch_id, source_file, source_row_num, {', '.join(cols)} FROM upload_rows"
 
 
+# Upload rows with all cells cleaned and converted.
+STANDARDIZED_SQL = _duck_standardized()
+
 STANDARDIZE_ROWS_SQL = f"""
 SELECT batch_id, source_file, source_row_num, company_name, currency, biz_date, bank_name, bank_account,
        inout_type_name, category_l1_name, category_l2_name, remark, expense_amt, income_amt, allocation_match

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cells import month_start
+from ledgerlens.operators import admission as AD
 from ledgerlens.operators import analytics as A
 from ledgerlens.operators import fact_store as FS
 from ledgerlens.operators import field_rules as R
 from ledgerlens.operators import governance as G
 from ledgerlens.operators import precheck as P
+from ledgerlens.operators import program_rules as PR
+from ledgerlens.operators import reconciliation as C
 from ledgerlens.operators import reports as X
 from ledgerlens.operators import scd2 as S
 from ledgerlens.operators import warehouse as W
@@ -399,9 +402,51 @@ def late_rows(spark, d):
     )
 
 
+# ------------------------------------------------------------------ reconciliation
+
+
+def _file_uploads(spark, d, headers="upload_headers", batches="upload_batches") -> DataFrame:
+    """File uploads (batch_id, source_file, at) whose batch has an upload time."""
+    times = _t(spark, d, batches).select("batch_id", F.col("uploaded_at").alias("at"))
+    return _t(spark, d, headers).select("batch_id", "source_file").distinct().join(times, "batch_id")
+
+
+def reconcile_fact_uploads(spark, d):
+    """Compare the fact with the last upload of every file before ``MERGE_FROM``."""
+    uploads = _file_uploads(spark, d).where(F.col("at") < F.lit(MERGE_FROM).cast("timestamp"))
+    incoming = incoming_rows(read_table(spark, d, "upload_rows", keep_order=True), _t(spark, d, "category_codes"))
+    return C.reconcile_uploads(incoming, uploads, _t(spark, d, "txn_fact"))
+
+
+def match_open_transfers(spark, d):
+    return C.match_open_transfers(_t(spark, d, "txn_fact"))
+
+
+def period_restatements(spark, d):
+    return C.period_restatements(_t(spark, d, "txn_fact"))
+
+
+def track_corrections(spark, d):
+    """What became of the issues of files that were sent in again after a rejection."""
+    kinds = ("rows", "headers", "batches")
+    first, again = ([f"{prefix}_{kind}" for kind in kinds] for prefix in ("upload", "corrected"))
+    rows, headers = (_t(spark, d, a).unionByName(_t(spark, d, b)) for a, b in list(zip(first, again))[:2])
+    uploads = _file_uploads(spark, d, *first[1:]).unionByName(_file_uploads(spark, d, *again[1:]))
+    return C.track_corrections(uploads, P.find_issues(rows, headers, _t(spark, d, "account_whitelist")))
+
+
 # ------------------------------------------------------------------ governance
 
 
+def run_program_rules(spark, d):
+    """Check uploads against the rules of a treasury department."""
+    return PR.run_program_rules(_t(spark, d, "upload_rows"), PR.treasury_rules())
+
+
+def preview_rule_promotion(spark, d):
+    return AD.preview_rule_promotion(_t(spark, d, "upload_rows"), _t(spark, d, "category_codes"), _verdicts(spark, d))
+
+
 def active_rules(spark, d):
     return G.active_rules(_t(spark, d, "rule_catalog"), RULES_ON).select(
         "rule_id", "engine_type", "severity", "rule_version", "effective_from", "effective_to"

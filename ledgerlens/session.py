@@ -20,6 +20,9 @@ TABLES = (
     "category_codes",
     "rule_catalog",
     "txn_fact",
+    "corrected_rows",
+    "corrected_headers",
+    "corrected_batches",
 )
 
 

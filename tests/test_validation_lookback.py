@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import analytics as A
-from ledgerlens.plans import pipelines as P
+from ledgerlens.plans import validation as P
 from ledgerlens.session import read_table
 
 
@@ -23,7 +23,7 @@ def test_period_findings_equal_whole_history(spark, folder):
         pytest.skip("no tables")
     fact = read_table(spark, d, "txn_fact")
     start, end = P.PERIOD
-    found = P._findings(fact, read_table(spark, d, "account_rules"), start, end)
+    period = P.Period(fact, read_table(spark, d, "account_rules"), start, end)
 
     metrics = A.period_metrics(fact)
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
@@ -42,7 +42,7 @@ def test_period_findings_equal_whole_history(spark, folder):
             for r in df.filter(in_period).select(*A.DIMS, "month").collect()
         )
         got = Counter(
-            " ".join(r["issue_msg"].split(" ")[: len(A.DIMS) + 1]) for r in found[rule_id].select("issue_msg").collect()
+            " ".join(r["issue_msg"].split(" ")[: len(A.DIMS) + 1]) for r in P.CHECKS[rule_id](period).select("issue_msg").collect()
         )
         assert got == expected, rule_id
 
