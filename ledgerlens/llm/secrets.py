@@ -29,7 +29,7 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Z0-9]+$", 3.7), (r"^", 3.9))
 # Harmless strings: words with separators, UUIDs, digests of packages, alphabets.
 ALLOWED = (
-    r"^[/_=-]*[A-Za-z]+([/_=-]+[A-Za-z]+)*[/_=-]*$",
+    r"^(?=[/_=-]*[A-Za-z])[A-Za-z/_=-]+$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^sha(1|256|384|512)[-=]",
     r"(?i)(abcdefghij|0123456789|example)",
@@ -45,26 +45,35 @@ def highest_entropy(string: Column) -> Column:
 
     With n of the window's W characters equal to c, the entropy is
     log2(W) - sum(n log2 n) / W.  The sum changes only by the terms of the
-    character that enters and the one that leaves.
+    character that enters and the one that leaves.  The counts are the characters
+    of a string, at the place of the character counted and one above the count,
+    so a step replaces one of them and takes the same time in strings of any length.
     """
-    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c))
-    first = F.slice(codes, 1, WINDOW)
-    counts = F.transform(F.sequence(F.lit(0), F.lit(127)), lambda code: F.size(F.filter(first, lambda c: c == code)))
-    total = F.aggregate(counts, F.lit(0.0), lambda total, n: total + _weight(n))
-
-    def slide(state: Column, at: Column) -> Column:
-        entering, leaving = F.get(codes, at), F.get(codes, at - WINDOW)
-        more, fewer = F.get(state["counts"], entering), F.get(state["counts"], leaving)
-        change = _weight(more + 1) - _weight(more) + _weight(fewer - 1) - _weight(fewer)
-        total = state["total"] + F.when(entering == leaving, 0.0).otherwise(change)
-        moved = F.transform(
-            state["counts"], lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int")
+    start = F.struct(F.lit("\x01" * 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
+
+    def count(state: Column, move: Column) -> Column:
+        held = F.ascii(F.substring(state["counts"], move["code"] + 1, F.lit(1))) - 1
+        now = held + move["step"]
+        total = state["total"] + _weight(now) - _weight(held)
+        counts = F.overlay(state["counts"], F.char(now + 1), move["code"] + 1, F.lit(1))
+        least = F.when(move["full"], F.least(state["least"], total)).otherwise(state["least"])
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+
+    def moves(codes: Column) -> Column:
+        def move(code: Column, step: int, full: Column) -> Column:
+            return F.struct(code.alias("code"), F.lit(step).alias("step"), full.alias("full"))
+
+        leaving = F.transform(codes, lambda _, at: F.get(codes, at - WINDOW))
+        pairs = F.zip_with(leaving, codes, lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+        steps = F.transform(
+            pairs, lambda pair, at: F.array(move(pair["old"], -1, F.lit(False)), move(pair["new"], 1, at >= WINDOW - 1))
         )
-        return F.struct(moved.alias("counts"), total.alias("total"), F.least(state["least"], total).alias("least"))
+        return F.filter(F.flatten(steps), lambda x: x["code"].isNotNull())
 
-    steps = F.filter(F.sequence(F.lit(WINDOW), F.greatest(F.size(codes), F.lit(WINDOW))), lambda at: at < F.size(codes))
-    start = F.struct(counts.alias("counts"), total.alias("total"), total.alias("least"))
-    return F.aggregate(steps, start, slide, lambda state: math.log2(WINDOW) - state["least"] / WINDOW)
+    # A lambda's argument is computed once, unlike a column that is used repeatedly.
+    codes = F.array(F.transform(F.split(string, ""), lambda c: F.ascii(c)))
+    least = F.transform(codes, lambda whole: F.aggregate(moves(whole), start, count, lambda state: state["least"]))[0]
+    return math.log2(WINDOW) - least / WINDOW
 
 
 def is_suspicious(string: Column) -> Column:
@@ -109,7 +118,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     (``entropy``) that no known span touches.  Both are sorted by start and then
     by kind in this order.  Positions count code points, ends are exclusive.
 
-    A null or empty text has no spans.  Repeated rows are each searched.
+    A null or empty text has no spans.  Repeated rows are each searched.  Columns
+    named ``known`` or ``secrets`` are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     known = docs.withColumns(
