@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ PART_BITS = 1 << 20
 CHUNK_BYTES = 2_000_000
 # A byte that UTF-8 does not use stands between pieces of text.
 BREAK = b"\xff"
-LOWERED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
+LOWERED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
 
 
@@ -87,17 +88,22 @@ def is_marked(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (table[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def numbered_words(text: bytes) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The words of ``text`` in order as numbers, and the distinct words; number 0 is a break."""
+    spaced = pa.array([BREAK + b" " + text.replace(BREAK, b" " + BREAK + b" ")], pa.large_binary())
+    tokens = pc.split_pattern(spaced, b" ").flatten()
+    coded = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
+
+
 def count_chunk(lang: str, text: bytes, longest: int, proposed: np.ndarray | None, before: np.ndarray | None, first: bool):
     """Phrases of up to ``longest`` words, their sizes and counts, as ``count_phrases`` selects them."""
-    tokens = text.replace(BREAK, b" " + BREAK + b" ").split()
-    numbers: dict[bytes, int] = {BREAK: 0}
-    ids = np.fromiter((numbers.setdefault(token, len(numbers)) for token in tokens), np.int64, len(tokens))
-    words = list(numbers)
-    word_hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in words), np.uint64, len(words))
-    found: list[tuple[list[bytes], int, np.ndarray]] = []
+    ids, words = numbered_words(text)
+    word_hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in words.to_pylist()), np.uint64, len(words))
+    found: list[tuple[pa.Array, int, np.ndarray]] = []
     if first:
         times = np.bincount(ids, minlength=len(words))
-        found += [([b""], 0, times[1:].sum(keepdims=True)), (words[1:], 1, times[1:])]
+        found += [(pa.array([b""], words.type), 0, times[1:].sum(keepdims=True)), (words[1:], 1, times[1:])]
     # Places at which a phrase of the present size starts, and its hash there.
     starts = ids > 0
     hashes = longer_hash(np.full(len(ids), start_hash(lang)), word_hashes[ids])
@@ -105,9 +111,10 @@ def count_chunk(lang: str, text: bytes, longest: int, proposed: np.ndarray | Non
         wanted = is_marked(proposed, hashes) & starts
         wanted = wanted[:-1] & wanted[1:]
         if not first:
-            known = is_marked(before, hashes) & starts
-            wanted &= ~(known[:-1] & known[1:])
-        at = np.flatnonzero(wanted[: max(0, len(ids) - size + 1)])
+            # Only phrases that are wanted now can be known already.
+            at = np.flatnonzero(wanted)
+            wanted[at] = ~(is_marked(before, hashes[at]) & is_marked(before, hashes[at + 1]))
+        at = np.flatnonzero(wanted)
         if len(at):
             # Two phrases are equal if their beginnings and their last words are.
             keys = ids[at]
@@ -116,7 +123,8 @@ def count_chunk(lang: str, text: bytes, longest: int, proposed: np.ndarray | Non
                     keys = np.unique(keys, return_inverse=True)[1]
                 keys = keys * len(words) + ids[at + more]
             _, example, times = np.unique(keys, return_index=True, return_counts=True)
-            found.append(([b" ".join(tokens[i : i + size]) for i in at[example].tolist()], size, times))
+            parts = [words.take(pa.array(ids[at[example] + i])) for i in range(size)]
+            found.append((pc.binary_join_element_wise(*parts, pa.scalar(b" ", words.type)), size, times))
         starts = starts[:-1] & (ids[size - 1 :] > 0)
         hashes = longer_hash(hashes[:-1], word_hashes[ids[size - 1 :]])
     return found
@@ -136,7 +144,7 @@ def count_phrases(docs: DataFrame, longest: int, proposed: np.ndarray | None, be
         for lang, text in chunks(batches):
             for phrases, size, times in count_chunk(lang, text, longest, *tables.value, first):
                 alike = [np.full(len(phrases), size, np.int32), times]
-                columns = [pa.repeat(lang, len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), *map(pa.array, alike)]
+                columns = [pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), *map(pa.array, alike)]
                 yield pa.record_batch(columns, schema=COUNTED)
 
     return docs.mapInArrow(count, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
