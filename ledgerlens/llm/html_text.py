@@ -7,8 +7,8 @@ lines at a threshold into content and boilerplate.  The content region is the
 article or main element with most of the content lines, or without those the
 smallest element that holds them all.  All its lines are returned, short ones
 as well, except those inside elements marked as boilerplate.  On pages without
-an article or main element, so are lines elsewhere that are not just links,
-such as headings and introductions.
+an article or main element, so are earlier lines that are not just links, such
+as headings and introductions; what follows the last content line is left out.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -47,31 +49,82 @@ UNMARKED = frozenset("html body main article".split())
 SMOOTHING = 1.0
 
 
+# Sections such as "<![endif]>" hold no text.  The parser knows only some of them, and fails on the others.
+SECTION = re.compile(r"<!\[(?!CDATA\[)")
+
+
+class Tree:
+    """Elements that contain each other, numbered in page order, so that those inside one follow it."""
+
+    def __init__(self):
+        self.parents: list[int] = []
+        self.now = -1
+
+    def enter(self) -> int:
+        self.parents.append(self.now)
+        self.now = len(self.parents) - 1
+        return self.now
+
+    def leave(self) -> None:
+        self.now = self.parents[self.now]
+
+    def around(self, element: int) -> list[int]:
+        """The element and all elements around it, from the inside out."""
+        found = []
+        while element >= 0:
+            found.append(element)
+            element = self.parents[element]
+        return found
+
+    def sums(self, values: Iterable[tuple[int, int]]) -> list[int]:
+        """For each element, the sum of the values at it and inside it."""
+        sums = [0] * (len(self.parents) + 1)  # the last one, at -1, stands for the whole page
+        for element, value in values:
+            sums[element] += value
+        for element in range(len(self.parents) - 1, -1, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
+    def inherited(self, marked: Iterable[bool]) -> list[bool]:
+        """For each element, whether it or an element around it is marked."""
+        found = [False] * (len(self.parents) + 1)
+        for element, mark in enumerate(marked):
+            found[element] = mark or found[self.parents[element]]
+        return found
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    region: int
+    mark: int
+    linked: bool
+
+
 class Lines(HTMLParser):
-    """Collects ``lines``: text, number of tags, regions around it, whether it is boilerplate, whether it is just links."""
+    """Collects the ``lines`` outside boilerplate elements, with the region and the marked element around each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool, bool]] = []
+        self.lines: list[Line] = []
         self.open: list[tuple[str, bool, bool, bool]] = []
-        self.regions: list[int] = []
+        self.opened: Counter = Counter()
+        self.regions = Tree()
         self.names: list[str] = []
         self.text: list[str] = []
         self.tags = 0
         self.hidden = 0
         self.links = 0
-        # Open elements whose id, class or role tells of boilerplate, and those around each line.
-        self.marks: list[int] = []
-        self.marked: list[tuple[int, ...]] = []
-        self.n_marks = 0
-        # Rank, region and marks of each article and main element.
-        self.bodies: list[tuple[int, int, tuple[int, ...]]] = []
+        # Elements whose id, class or role tells of boilerplate.
+        self.marks = Tree()
+        # Rank, region and mark of each article and main element.
+        self.bodies: list[tuple[int, int, int]] = []
         self.plain = False
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(self.regions), self.hidden > 0, not self.plain))
-            self.marked.append(tuple(self.marks))
+            if not self.hidden:
+                self.lines.append(Line(text, self.tags, self.regions.now, self.marks.now, not self.plain))
             self.tags = 0
         self.text = []
         self.plain = False
@@ -84,7 +137,7 @@ class Lines(HTMLParser):
             return
         given = dict(attrs)
         # The head of an article belongs to it.
-        drops = tag in BOILERPLATE and not (tag == "header" and any(x in ("article", "main") for x, *_ in self.open))
+        drops = tag in BOILERPLATE and not (tag == "header" and (self.opened["article"] or self.opened["main"]))
         marked = False
         if not drops and tag not in UNMARKED:
             marks = " ".join(given.get(x) or "" for x in ("id", "class", "role")).lower()
@@ -93,16 +146,16 @@ class Lines(HTMLParser):
         drops = drops or "hidden" in given or "display:none" in style
         link = tag == "a" and "href" in given
         if marked:
-            self.marks.append(self.n_marks)
-            self.n_marks += 1
+            self.marks.enter()
         if tag in ("article", "main") and not self.hidden and not drops:
-            rank = 1 if tag == "main" else 0 if any(x == "main" for x, *_ in self.open) else 2
-            self.bodies.append((rank, len(self.names), tuple(self.marks)))
+            rank = 1 if tag == "main" else 0 if self.opened["main"] else 2
+            self.bodies.append((rank, len(self.names), self.marks.now))
         self.open.append((tag, drops, link, marked))
+        self.opened[tag] += 1
         self.hidden += drops
         self.links += link
         if tag in REGIONS:
-            self.regions.append(len(self.names))
+            self.regions.enter()
             self.names.append(tag)
 
     def handle_startendtag(self, tag, attrs):
@@ -113,40 +166,36 @@ class Lines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        if any(name == tag for name, *_ in self.open):
-            while True:
-                name, drops, link, marked = self.open.pop()
-                if marked:
-                    self.marks.pop()
-                self.hidden -= drops
-                self.links -= link
-                if name in REGIONS:
-                    self.regions.pop()
-                if name == tag:
-                    break
+        while self.opened[tag]:
+            name, drops, link, marked = self.open.pop()
+            self.opened[name] -= 1
+            if marked:
+                self.marks.leave()
+            self.hidden -= drops
+            self.links -= link
+            if name in REGIONS:
+                self.regions.leave()
+            if name == tag:
+                break
 
     def handle_data(self, data):
         self.text.append(data)
         self.plain = self.plain or not self.links and any(map(str.isalnum, data))
 
 
-def visible_lines(page: Lines) -> list[tuple[str, int, tuple[int, ...], bool, bool]]:
-    """Lines outside boilerplate.
+def visible_lines(page: Lines) -> list[Line]:
+    """Lines that no mark hides.
 
     A mark hides nothing if its element contains the body of the page, or most
     of the body's text.  The body is the first article in a main element, else
     the main element, else the first article, else the whole page.
     """
-    shown = [(line, marks) for line, marks in zip(page.lines, page.marked) if not line[3]]
-    _, body, spared = min(page.bodies, default=(0, None, ()))
-    sizes: Counter = Counter()
-    total = 0
-    for (text, _, regions, *_), marks in shown:
-        if body is None or body in regions:
-            total += len(text)
-            sizes.update(dict.fromkeys(marks, len(text)))
-    spared = {*spared, *(mark for mark, size in sizes.items() if size > total / 2)}
-    return [line for line, marks in shown if spared.issuperset(marks)]
+    _, body, around_body = min(page.bodies, default=(0, -1, -1))
+    inside = page.regions.inherited(region == body for region in range(len(page.names)))
+    sizes = page.marks.sums((line.mark, len(line.text)) for line in page.lines if body < 0 or inside[line.region])
+    spared = {*page.marks.around(around_body), *(mark for mark, size in enumerate(sizes[:-1]) if size > sizes[-1] / 2)}
+    hides = page.marks.inherited(mark not in spared for mark in range(len(page.marks.parents)))
+    return [line for line in page.lines if not hides[line.mark]]
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -159,34 +208,38 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str) -> str:
     """The main text of a page, its lines joined by one space; empty if there is none."""
     page = Lines()
-    page.feed(html)
+    page.feed(SECTION.sub("<?", html))
     page.close()
     page.end_line()
     lines = visible_lines(page)
     if not lines:
         return ""
-    named = [line for line in lines if any(page.names[x] in ("article", "main") for x in line[2])]
-    sizes = np.array([len(text) for text, *_ in named or lines])
-    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, *_ in named or lines]))
+    in_body = page.regions.inherited(name in ("article", "main") for name in page.names)
+    named = [line for line in lines if in_body[line.region]]
+    sizes = np.array([len(line.text) for line in named or lines])
+    ratios = smoothed(sizes / np.maximum(1, [line.tags for line in named or lines]))
     content = ratios >= min(ratios.mean(), ratios.max())
+
+    def inside(region: int) -> list[bool]:
+        return page.regions.inherited(other == region for other in range(len(page.names)))
+
     if not named:
-        shared = set.intersection(*(set(line[2]) for line, counts in zip(lines, content.tolist()) if counts))
-        region = max(shared, default=None)
-        return " ".join(text for text, _, regions, _, linked in lines if not linked or region is None or region in regions)
-    inside: Counter = Counter()
-    for line, size, counts in zip(named, sizes.tolist(), content.tolist()):
-        if counts:
-            inside.update(dict.fromkeys(line[2], size))
-    # The innermost element with most of the content; regions are numbered from the outside in.
-    most = [x for x, size in inside.items() if size > sizes[content].sum() / 2]
-    if not most:
-        return " ".join(text for text, *_ in named)
-    region = max(most)
+        counts = page.regions.sums((line.region, int(counted)) for line, counted in zip(lines, content.tolist()))
+        # The innermost element with all content lines; elements are numbered from the outside in.
+        region = max((x for x, n in enumerate(counts[:-1]) if n == counts[-1]), default=-1)
+        held, last = inside(region), int(np.flatnonzero(content)[-1])
+        return " ".join(
+            line.text for at, line in enumerate(lines) if held[line.region] or at <= last and (region < 0 or not line.linked)
+        )
+    inner = page.regions.sums((line.region, size) for line, size, counted in zip(named, sizes.tolist(), content.tolist()) if counted)
+    # The innermost element with most of the content.
+    region = max((x for x, size in enumerate(inner[:-1]) if size > inner[-1] / 2), default=-1)
+    if region < 0:
+        return " ".join(line.text for line in named)
     # A section of an article or main element is not the whole of it.
-    around = next(line[2][: line[2].index(region) + 1] for line in named if region in line[2])
-    whole = [x for tag in ("article", "main") for x in around if page.names[x] == tag]
-    region = whole[0] if whole else region
-    return " ".join(line[0] for line in named if region in line[2])
+    around = page.regions.around(region)[::-1]
+    held = inside(next((x for tag in ("article", "main") for x in around if page.names[x] == tag), region))
+    return " ".join(line.text for line in named if held[line.region])
 
 
 @F.pandas_udf(StringType())
