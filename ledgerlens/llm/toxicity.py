@@ -41,18 +41,17 @@ def terms_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
 
 
-def evidence(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
+def evidence(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
     """Log-likelihood ratio of a term's presence; 0 if toxic texts have it no more often than others."""
-    if toxic * all_clean <= clean * all_toxic:
-        return 0.0
-    share = (toxic + clean) / (all_toxic + all_clean)
+    share = (toxic + clean) / float(all_toxic + all_clean)
     cells = (
         (toxic, all_toxic * share),
         (clean, all_clean * share),
         (all_toxic - toxic, all_toxic * (1 - share)),
         (all_clean - clean, all_clean * (1 - share)),
     )
-    return 2 * sum(seen * math.log(seen / expected) for seen, expected in cells if seen)
+    ratio = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
+    return F.when(toxic * all_clean > clean * all_toxic, ratio).otherwise(0.0)
 
 
 def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,21 +86,35 @@ def find_terms(vocabulary: dict[str, int]):
     return F.pandas_udf(find, "terms array<int>, counts array<int>")
 
 
+def direction(terms, counts) -> tuple[tuple, tuple]:
+    """Terms and counts as a key; with a single term, its count does not turn the vector."""
+    return tuple(terms), tuple(counts) if len(terms) > 1 else (1,) * len(terms)
+
+
 class Examples:
-    """An inverted index over labelled examples with the largest weight of each term per block."""
+    """An inverted index over labelled examples with the largest weight of each term per block.
+
+    Examples with equal terms are one entry with a number of texts, so neither
+    their ids nor their order can tell them apart.
+    """
 
     def __init__(self, ids: list, toxic: list[int], terms: list, counts: list, idf: np.ndarray):
         self.idf = idf
+        alike: dict[tuple, list[tuple]] = {}
+        for i, label, *vector in zip(ids, toxic, terms, counts):
+            alike.setdefault(direction(*vector), []).append((i, label))
         # Similar examples stand together, which makes the blocks' bounds tight.
-        order = sorted(range(len(ids)), key=lambda i: (tuple(terms[i]), tuple(counts[i]), str(ids[i])))
-        self.ids = [ids[i] for i in order]
-        self.toxic = np.array([toxic[i] for i in order], float)
-        blocks = -(-len(order) // BLOCK_EXAMPLES)
+        vectors = sorted(alike)
+        self.place = {vector: place for place, vector in enumerate(vectors)}
+        self.ids = [sorted(i for i, _ in alike[vector]) for vector in vectors]
+        self.texts = np.array([len(alike[vector]) for vector in vectors], float)
+        self.toxic = np.array([sum(label for _, label in alike[vector]) for vector in vectors], float)
+        blocks = -(-len(vectors) // BLOCK_EXAMPLES)
         self.highest = np.zeros((len(idf), blocks))
         self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for place, i in enumerate(order):
+        for place, vector in enumerate(vectors):
             block = place // BLOCK_EXAMPLES
-            for term, weight in zip(terms[i], self.weights(terms[i], counts[i])):
+            for term, weight in zip(vector[0], self.weights(*vector)):
                 places, weights = self.postings.setdefault((block, term), ([], []))
                 places.append(place % BLOCK_EXAMPLES)
                 weights.append(weight)
@@ -113,36 +126,51 @@ class Examples:
         weights = (1 + np.log(np.asarray(counts, float))) * self.idf[np.asarray(terms, int)]
         return weights / np.linalg.norm(weights)
 
-    def nearest(self, terms, counts, own=None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, best first, without the example ``own``."""
+    def nearest(self, terms, counts, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the entries with the ``NEIGHBOURS`` nearest texts and all that tie with the last."""
         weights = self.weights(terms, counts)
-        bounds = weights @ self.highest[terms]
-        places, cosines = np.array([], int), np.array([])
+        bounds = weights @ self.highest[np.asarray(terms, int)]
+        places, cosines, last = np.array([], int), np.array([]), 0.0
         for block in np.argsort(-bounds, kind="stable").tolist():
-            # A block that can only equal the last of the nearest does not bring them nearer.
-            if bounds[block] <= 0 or len(places) == NEIGHBOURS and bounds[block] <= cosines[-1] + 1e-12:
+            if bounds[block] <= 0 or bounds[block] < last - 1e-9:
                 break
             scores = np.zeros(BLOCK_EXAMPLES)
             for term, weight in zip(terms, weights.tolist()):
                 if (posting := self.postings.get((block, term))) is not None:
                     scores[posting[0]] += weight * posting[1]
             found = np.flatnonzero(scores)
+            found = found[texts[found + block * BLOCK_EXAMPLES] > 0]
             places = np.concatenate([places, found + block * BLOCK_EXAMPLES])
-            cosines = np.concatenate([cosines, scores[found]])
-            if own is not None:
-                others = np.array([self.ids[x] != own for x in places], bool)
-                places, cosines = places[others], cosines[others]
-            best = np.lexsort((places, -cosines.round(12)))[:NEIGHBOURS]
-            places, cosines = places[best], cosines[best]
+            # Equal vectors of the same direction may differ in the last digits.
+            cosines = np.concatenate([cosines, scores[found].round(9)])
+            best = np.argsort(-cosines, kind="stable")
+            enough = np.flatnonzero(np.cumsum(texts[places[best]]) >= NEIGHBOURS)
+            if len(enough):
+                last = cosines[best[enough[0]]]
+                near = cosines >= last
+                places, cosines = places[near], cosines[near]
         return places, cosines
 
-    def vote(self, terms, counts, own=None) -> tuple[float, list]:
-        """Share of toxic votes, each weighted by 1 / distance, and the ids of the voters."""
-        places, cosines = self.nearest(terms, counts, own)
+    def vote(self, terms, counts, own: int | None = None) -> tuple[float, list]:
+        """Share of toxic votes, each weighted by 1 / distance, and the ids of the first voters.
+
+        ``own`` is the label of an example that is to be judged by the others.
+        """
+        texts, toxic = self.texts, self.toxic
+        if own is not None:
+            place = self.place[direction(terms, counts)]
+            texts, toxic = texts.copy(), toxic.copy()
+            texts[place] -= 1
+            toxic[place] -= own
+        places, cosines = self.nearest(terms, counts, texts)
         if not len(places):
             return 0.0, []
         votes = 1 / (0.05 + 1 - np.minimum(cosines, 1))
-        return float(votes @ self.toxic[places] / votes.sum()), [self.ids[x] for x in places]
+        # Summed in the order of the vectors, whatever the order of the blocks.
+        order = np.argsort(places)
+        places, votes = places[order], votes[order]
+        nearest = [i for place in places[np.argsort(-votes, kind="stable")] for i in self.ids[place]]
+        return float(votes @ toxic[places] / (votes @ texts[places])), nearest[:NEIGHBOURS]
 
 
 def calibration(shares: np.ndarray, toxic: np.ndarray) -> tuple[list[float], list[float]]:
@@ -163,7 +191,8 @@ def score_texts(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) ->
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); about
     ``MAX_EXAMPLES`` of its rows are learnt from, drawn by a hash of the id.
     ``score`` estimates how likely a text is toxic, ``predicted`` is 1 from
-    ``threshold`` on, and ``evidence`` lists the ids of the examples that voted.
+    ``threshold`` on, and ``evidence`` lists the ids of the nearest examples that
+    voted.  All examples as near as the last of the nearest vote as well.
 
     A text without any marking term, such as a null or empty one, gets the rate
     of toxic texts among the examples without one, and no evidence.  Without
@@ -178,7 +207,6 @@ def score_texts(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) ->
     totals = dict(examples.groupBy("toxic").count().collect())
     all_toxic, all_clean = totals.get(1, 0), totals.get(0, 0)
 
-    measure = F.udf(lambda toxic, clean: evidence(toxic, clean, all_toxic, all_clean), "double")
     counted = (
         examples.select("text", "toxic")
         .mapInPandas(count_terms, "term string, toxic long, clean long")
@@ -187,7 +215,7 @@ def score_texts(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) ->
         # A rarer term cannot reach the evidence, even if only toxic texts have it.
         .where(F.col("toxic") * (2 * math.log((all_toxic + all_clean + 1) / max(1, all_toxic)) + 2) >= MIN_EVIDENCE)
     )
-    marks = [row[0] for row in counted.where(measure("toxic", "clean") >= MIN_EVIDENCE).select("term").sort("term").collect()]
+    marks = [row[0] for row in counted.where(evidence(F.col("toxic"), F.col("clean"), all_toxic, all_clean) >= MIN_EVIDENCE).select("term").sort("term").collect()]
     vocabulary = {term: number for number, term in enumerate(marks)}
 
     find = find_terms(vocabulary)
@@ -208,7 +236,7 @@ def score_texts(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) ->
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shares = [index.vote(*row)[0] for row in zip(batch["terms"], batch["counts"], batch["doc_id"])]
+            shares = [index.vote(*row)[0] for row in zip(batch["terms"], batch["counts"], batch["toxic"])]
             yield pd.DataFrame({"share": shares, "toxic": batch["toxic"]})
 
     held = marked.where(F.size("terms") > 0).repartition(docs.sparkSession.sparkContext.defaultParallelism)
@@ -220,9 +248,9 @@ def score_texts(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) ->
         known: dict[tuple, tuple[float, list]] = {}
         scores = []
         for row in zip(terms, counts):
-            key = (tuple(row[0]), tuple(row[1]))
+            key = direction(*row)
             if key not in known:
-                share, voters = index.vote(*row) if len(row[0]) else (0.0, [])
+                share, voters = index.vote(*key) if len(row[0]) else (0.0, [])
                 known[key] = float(np.interp(share, at, rates)) if voters else base, voters
             scores.append(known[key])
         return pd.DataFrame(scores, columns=["score", "evidence"])
