@@ -42,7 +42,7 @@ TABLE_BITS = 1 << 26
 # Tasks put the table together in parts of this size.
 PART_BITS = 1 << 20
 # Bytes of text whose phrases are counted together.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 # A byte that UTF-8 does not use stands between pieces of text.
 BREAK = b"\xff"
 LOWERED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
@@ -146,6 +146,8 @@ def count_phrases(docs: DataFrame, longest: int, proposed: np.ndarray | None, be
                 alike = [np.full(len(phrases), size, np.int32), times]
                 columns = [pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), *map(pa.array, alike)]
                 yield pa.record_batch(columns, schema=COUNTED)
+            # A worker that keeps what it no longer needs leaves less room for the others.
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(count, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
