@@ -227,10 +227,10 @@ def main_text(html: str) -> str:
         counts = page.regions.sums((line.region, int(counted)) for line, counted in zip(lines, content.tolist()))
         # The innermost element with all content lines; elements are numbered from the outside in.
         region = max((x for x, n in enumerate(counts[:-1]) if n == counts[-1]), default=-1)
+        if region < 0:
+            return " ".join(line.text for line in lines)
         held, last = inside(region), int(np.flatnonzero(content)[-1])
-        return " ".join(
-            line.text for at, line in enumerate(lines) if held[line.region] or at <= last and (region < 0 or not line.linked)
-        )
+        return " ".join(line.text for at, line in enumerate(lines) if held[line.region] or at <= last and not line.linked)
     inner = page.regions.sums((line.region, size) for line, size, counted in zip(named, sizes.tolist(), content.tolist()) if counted)
     # The innermost element with most of the content.
     region = max((x for x, size in enumerate(inner[:-1]) if size > inner[-1] / 2), default=-1)
