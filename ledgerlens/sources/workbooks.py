@@ -3,8 +3,9 @@
 * :func:`ingest_workbooks` reads a folder of uploaded workbooks into upload
   rows (cells as text, with file and sheet row number) and one header record
   per file, even for files without rows.  Files are read with the
-  ``binaryFile`` source and decoded inside tasks, one file per call, so the
-  work spreads over the cluster by file.
+  ``binaryFile`` source.  Tasks stream the cells out of them, one file per call;
+  headers, null words, numbers, dates and rows are worked out by Spark.
+* :func:`precheck_workbooks` checks such a folder and writes the issue reports.
 * :func:`load_whitelist` reads the account-category whitelist from CSV or a
   workbook, as text.
 * :func:`write_workbooks` and :func:`export_issue_reports` write one workbook
@@ -19,11 +20,13 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ledgerlens
-from ledgerlens.schemas import CELL_COLUMNS, COLUMN_HEADERS, HEADER_COLUMNS, ISSUE_COLUMNS
+from ledgerlens.operators.precheck import precheck
+from ledgerlens.schemas import CELL_COLUMNS, COLUMN_HEADERS, HEADER_COLUMNS, ISSUE_COLUMNS, REQUIRED_HEADERS
+from ledgerlens.session import new_run_dir, read_table, stored
 from ledgerlens.sources import xlsx
 
 # Functions run in Python workers carry this package's code with them, so the
@@ -39,80 +42,107 @@ DEFAULT_NULL_TOKENS = (
 # Data rows per written sheet (one header row on top).
 SHEET_DATA_ROWS = xlsx.MAX_SHEET_ROWS - 1
 
-_DECODED_SCHEMA = (
-    "kind string, source_file string, source_row_num int, sheet_headers array<string>, "
-    + ", ".join(f"{c} string" for c in CELL_COLUMNS)
-    + ", path string"
-)
+_CELLS = "path string, row int, col int, kind string, value string"
+# Kind of the record that says that a file was read to its end.
+_READ = "read"
 
 
-def _decoded_arrow_schema():
+def _decode_files(batches: Iterator) -> Iterator:
+    """Cells of (path, content) workbooks, and for each readable one a record without a cell."""
     import pyarrow as pa
 
-    return pa.schema(
-        [("kind", pa.string()), ("source_file", pa.string()), ("source_row_num", pa.int32()),
-         ("sheet_headers", pa.list_(pa.string()))]
-        + [(c, pa.string()) for c in CELL_COLUMNS]
-        + [("path", pa.string())]
-    )
+    names = ("path", "row", "col", "kind", "value")
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            cells = []
+            try:
+                for cell in xlsx.first_sheet_cells(content.as_buffer()):
+                    cells.append((path, *cell))
+                    if len(cells) == 50_000:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*cells))), names=names).cast(_cell_schema())
+                        cells = []
+                cells.append((path, 0, 0, _READ, ""))
+            except xlsx.WorkbookError:
+                pass
+            if cells:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*cells))), names=names).cast(_cell_schema())
+
+
+def _cell_schema():
+    import pyarrow as pa
+
+    return pa.schema([("path", pa.string()), ("row", pa.int32()), ("col", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
+
 
+def cell_text(kind: Column, value: Column) -> Column:
+    """A cell's value as text: numbers in plain digits, dates in ISO form, with the time if there is one."""
+    number = value.try_cast("double")
+    # Through the shortest text of the double, which hides what binary fractions add.
+    plain = F.regexp_replace(number.cast("string").try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    first_day = F.when(kind == xlsx.DATE_1904, F.lit("1904-01-01")).otherwise(F.lit("1899-12-30")).cast("timestamp_ntz")
+    seconds = F.round(number * 86400).cast("long")
+    moment = F.timestamp_add("SECOND", seconds, first_day)
+    iso = F.regexp_replace(F.date_format(moment, "yyyy-MM-dd HH:mm:ss"), " 00:00:00$", "")
+    return F.when(kind == xlsx.TEXT, value).when(kind == xlsx.NUMBER, F.coalesce(plain, value)).otherwise(F.coalesce(iso, value))
 
-def _decode_files(null_tokens: frozenset[str]):
-    """Arrow-batch function decoding each (path, content) workbook."""
-
-    def decode(batches):
-        import pyarrow as pa
-
-        schema = _decoded_arrow_schema()
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                name = os.path.basename(path)
-                try:
-                    headers, rows = xlsx.read_first_sheet(bytes(content))
-                except xlsx.WorkbookError:
-                    headers, rows = [], []
-                position = {}
-                for i, h in enumerate(headers):
-                    position.setdefault(h, i)
-                out = [{"kind": "header", "source_file": name, "sheet_headers": headers, "path": path}]
-                for r, cells in rows:
-                    rec = {"kind": "row", "source_file": name, "source_row_num": r, "path": path}
-                    for header, col in HEADER_COLUMNS.items():
-                        i = position.get(header)
-                        v = cells[i] if i is not None else None
-                        rec[col] = None if v is None or v in null_tokens else v
-                    out.append(rec)
-                    if len(out) >= 10_000:
-                        yield pa.RecordBatch.from_pylist(out, schema=schema)
-                        out = []
-                if out:
-                    yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-    return decode
+
+def read_workbooks(files: DataFrame, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
+    """Ledger rows and header lists of workbooks, from their ``path`` and binary ``content``.
+
+    Tasks only take the cells out of the files.  Rows have path, source_row_num
+    and the fourteen cells as text, null where a cell is empty or a null token;
+    blank rows between others are kept.  Of repeated headers the first counts.
+    There is one header record per file: path, ``readable`` and sheet_headers,
+    where a blank header is called ``Unnamed`` and its place, and an unreadable
+    file has none.
+    """
+    decoded = stored(files.select("path", "content").mapInArrow(_decode_files, _CELLS), "workbook_cells")
+    complete = decoded.where(F.col("kind") == _READ).select("path").distinct()
+    # A damaged file may have given some cells before it broke off.
+    cells = decoded.where(F.col("row") > 0).join(complete, "path", "left_semi")
+    cells = cells.select("path", "row", "col", cell_text(F.col("kind"), F.col("value")).alias("value"))
+
+    named = cells.where("row = 1").groupBy("path").agg(F.max("col").alias("last"), F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("names"))
+    listed = F.transform(
+        F.sequence(F.lit(0), F.col("last")), lambda at: F.coalesce(F.col("names")[at], F.concat(F.lit("Unnamed: "), at.cast("string")))
+    )
+    named = named.select("path", listed.alias("sheet_headers"))
+    headers = (
+        files.select("path")
+        .join(complete.withColumn("readable", F.lit(True)), "path", "left")
+        .join(named, "path", "left")
+        .select("path", F.coalesce("readable", F.lit(False)).alias("readable"), F.coalesce("sheet_headers", F.array().cast("array<string>")).alias("sheet_headers"))
+    )
+
+    fields = named.select("path", F.posexplode("sheet_headers").alias("col", "header")).where(F.col("header").isin(*HEADER_COLUMNS))
+    fields = fields.groupBy("path", "header").agg(F.min("col").alias("col"))
+    body = cells.where("row > 1")
+    known = F.when(~F.col("value").isin(*null_tokens), F.col("value"))
+    filled = body.join(fields, ["path", "col"]).groupBy("path", "row").agg(
+        *[F.max(F.when(F.col("header") == header, known)).alias(column) for header, column in HEADER_COLUMNS.items()]
+    )
+    every = body.groupBy("path").agg(F.max("row").alias("_last")).select("path", F.explode(F.sequence(F.lit(2), F.col("_last"))).alias("row"))
+    rows = every.join(filled, ["path", "row"], "left").withColumnRenamed("row", "source_row_num")
+    return rows.select("path", "source_row_num", *CELL_COLUMNS), headers
 
 
 def ingest_workbooks(
     spark: SparkSession, path: str, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS
 ) -> tuple[DataFrame, DataFrame]:
-    """Read every ``*.xlsx`` under ``path`` laid out as ``batch_id=<id>/<file>``.
+    """Read every ``*.xlsx`` under ``path``, laid out flat or as ``batch_id=<id>/<file>``.
 
     Returns (rows, headers): rows carry batch_id, source_file, sheet row
-    number and the fourteen cells as text (cells equal to a null token become
-    null); headers carry each file's header row as read.  An unreadable file
-    gets an empty header list, so the precheck reports it at row 0.
+    number and the fourteen cells as text; headers carry each file's header row
+    as read and whether it was ``readable``.  In a flat folder each file is a batch
+    of its own.  An unreadable file gets an empty header list, so the precheck
+    reports it at row 0.  Files of zero bytes are not listed by Spark and so left out.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .load(path)
-        .select("path", "content", "batch_id")
-    )
-    decoded = files.select("path", "content").mapInArrow(_decode_files(frozenset(null_tokens)), _DECODED_SCHEMA)
-    batch_of = files.select("path", F.col("batch_id").cast("string").alias("batch_id"))
-    decoded = decoded.join(batch_of, "path")
-    rows = decoded.filter(F.col("kind") == "row").select("batch_id", "source_file", "source_row_num", *CELL_COLUMNS)
-    headers = decoded.filter(F.col("kind") == "header").select("batch_id", "source_file", "sheet_headers")
-    return rows, headers
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
+    rows, headers = read_workbooks(files, null_tokens)
+    name = F.element_at(F.split("path", "/"), -1)
+    batch = F.regexp_extract("path", "/batch_id=([^/]*)/[^/]*$", 1) if "batch_id" in files.columns else name
+    keys = [batch.alias("batch_id"), name.alias("source_file")]
+    return rows.select(*keys, "source_row_num", *CELL_COLUMNS), headers.select(*keys, "sheet_headers", "readable")
 
 
 def load_whitelist(spark: SparkSession, path: str) -> DataFrame:
@@ -123,16 +153,48 @@ def load_whitelist(spark: SparkSession, path: str) -> DataFrame:
     if path.lower().endswith(".csv"):
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
         renamed = raw.select(*[F.col(f"`{c}`").alias(HEADER_COLUMNS.get(c, c)) for c in raw.columns])
-        return renamed.select(*[F.col(c).cast("string") if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in wanted])
-    content = spark.read.format("binaryFile").load(path).select("path", "content")
-    decoded = content.mapInArrow(_decode_files(frozenset(DEFAULT_NULL_TOKENS)), _DECODED_SCHEMA)
-    return decoded.filter(F.col("kind") == "row").select(*wanted)
+        cells = [F.col(c).cast("string") if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in wanted]
+        return renamed.select(*[F.when(~cell.isin(*DEFAULT_NULL_TOKENS), cell).alias(c) for c, cell in zip(wanted, cells)])
+    return read_workbooks(spark.read.format("binaryFile").load(path))[0].select(*wanted)
+
+
+def precheck_workbooks(spark: SparkSession, path: str, whitelist: DataFrame | None, out_dir: str) -> DataFrame:
+    """Check a folder of workbooks, each on its own, and write an issue report for every readable one.
+
+    Returns one row per file: whether it was readable, its data rows, missing
+    required headers, issues and errors, and whether it passed.  An unreadable
+    file has nulls instead and does not pass.
+    """
+    rows, headers = ingest_workbooks(spark, path)
+    rows, headers = stored(rows, "workbook_rows"), stored(headers, "workbook_headers")
+    readable = headers.where("readable").drop("readable")
+    issues = stored(precheck(rows, readable, whitelist), "workbook_issues")
+    export_issue_reports(issues, readable.select("batch_id", "source_file"), out_dir).write.parquet(os.path.join(out_dir, "_manifest"))
+
+    file = ["batch_id", "source_file"]
+    counted = issues.groupBy(file).agg(F.count("*").alias("issue_count"), F.count_if(F.col("level") == "ERROR").alias("error_count"))
+    sizes = rows.groupBy(file).agg(F.count("*").alias("data_rows"))
+
+    def known(value: Column | str) -> Column:
+        return F.when(F.col("readable"), F.coalesce(value, F.lit(0)))
+
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED_HEADERS)), F.col("sheet_headers"))
+    return headers.join(sizes, file, "left").join(counted, file, "left").select(
+        "source_file",
+        "readable",
+        known("data_rows").alias("data_rows"),
+        F.when(F.col("readable"), missing).alias("missing_headers"),
+        known("issue_count").alias("issue_count"),
+        known("error_count").alias("error_count"),
+        (F.col("readable") & (F.coalesce("error_count", F.lit(0)) == 0)).alias("passed"),
+    )
 
 
 # ---------------------------------------------------------------- sinks
 
 
-def _write_bytes(path: str, data: bytes) -> None:
+def write_bytes(path: str, data: bytes) -> None:
+    """Write a file from within a task, to a local folder or an object store."""
     from urllib.parse import urlsplit
 
     from pyarrow import fs
@@ -141,7 +203,8 @@ def _write_bytes(path: str, data: bytes) -> None:
     if parts.scheme in ("", "file"):
         filesystem, p = fs.LocalFileSystem(), os.path.abspath(parts.path)
     else:
-        filesystem, _ = fs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}/")
+        # The library knows s3a, the name that Spark uses, as s3.
+        filesystem, _ = fs.FileSystem.from_uri(f"{parts.scheme.replace('s3a', 's3')}://{parts.netloc}/")
         p = parts.netloc + parts.path if parts.scheme in ("s3", "s3a", "gs") else parts.path
     filesystem.create_dir(os.path.dirname(p), recursive=True)
     with filesystem.open_output_stream(p) as out:
@@ -197,7 +260,7 @@ def write_workbooks(rows: DataFrame, headers: DataFrame, out_dir: str) -> DataFr
             next_row = r + 1
             written += 1
         path = os.path.join(out_dir, f"batch_id={batch_id}", _part_name(source_file, int(part)))
-        _write_bytes(path, xlsx.write_sheet(sheet_headers, out_rows))
+        write_bytes(path, xlsx.write_sheet(sheet_headers, out_rows))
         return pd.DataFrame([{"batch_id": batch_id, "source_file": source_file, "part": int(part), "path": path, "rows": written}])
 
     return data.groupBy("batch_id", "source_file", "_part").applyInPandas(write, _MANIFEST)
@@ -231,7 +294,7 @@ def export_issue_reports(issues: DataFrame, files: DataFrame, out_dir: str) -> D
             for r in pdf.itertuples(index=False)
         ]
         path = os.path.join(out_dir, f"batch_id={batch_id}", _part_name(source_file, int(part)))
-        _write_bytes(path, xlsx.write_sheet(list(REPORT_COLUMNS), rows))
+        write_bytes(path, xlsx.write_sheet(list(REPORT_COLUMNS), rows))
         return pd.DataFrame([{"batch_id": batch_id, "source_file": source_file, "part": int(part), "path": path, "rows": len(rows)}])
 
     cols = ["batch_id", "source_file", "_part", *[c for c in ISSUE_COLUMNS if c not in ("batch_id", "source_file")]]
@@ -241,9 +304,6 @@ def export_issue_reports(issues: DataFrame, files: DataFrame, out_dir: str) -> D
 def export_issue_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precheck every uploaded file and write its issue report; returns the
     manifest read back from the written reports' folder listing."""
-    from ledgerlens.operators.precheck import precheck
-    from ledgerlens.session import new_run_dir, read_table
-
     headers = read_table(spark, data_dir, "upload_headers")
     issues = precheck(read_table(spark, data_dir, "upload_rows"), headers, read_table(spark, data_dir, "account_whitelist"))
     out = new_run_dir(spark, "issue_reports")

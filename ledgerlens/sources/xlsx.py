@@ -1,20 +1,20 @@
 """Minimal reading and writing of .xlsx workbooks (cell values only).
 
-A workbook is a zip of XML parts.  Reading takes the first sheet in workbook
-order and returns its cells as text keyed by sheet row number; shared and
-inline strings, booleans, cached formula results and date-formatted numbers
-(1900 and 1904 date systems) are understood.  Writing produces one sheet of
-inline strings and numbers.  These helpers run inside Spark tasks, one file
-per call.
+A workbook is a zip of XML parts.  Reading streams the cells of the first sheet
+in workbook order, each with its place, its text and what kind of value it is;
+shared and inline strings, booleans, cached formula results and the date styles
+and date systems of numbers are understood.  What the values mean is left to the
+caller.  Writing produces one sheet of inline strings and numbers.  These helpers
+run inside Spark tasks, one file per call.
 """
 
 from __future__ import annotations
 
-import datetime
 import io
 import re
 import zipfile
-from typing import IO
+import zlib
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -85,99 +85,58 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def _serial_to_iso(value: str, epoch_1904: bool) -> str:
-    serial = float(value)
-    base = datetime.datetime(1904, 1, 1) if epoch_1904 else datetime.datetime(1899, 12, 30)
-    dt = base + datetime.timedelta(days=serial)
-    if dt.time() == datetime.time(0):
-        return dt.date().isoformat()
-    return dt.isoformat(sep=" ")
+# What a cell holds: text, a number, or a number shown as a date, counted from 1900 or from 1904.
+TEXT, NUMBER, DATE_1900, DATE_1904 = "text", "number", "date1900", "date1904"
 
 
-def _number_text(value: str) -> str:
-    try:
-        f = float(value)
-    except ValueError:
-        return value
-    if f.is_integer() and "e" not in value.lower() and abs(f) < 1e15:
-        return str(int(f))
-    return value
+def _cell_value(cell: ET.Element, shared: list[str], date_styles: set[int], date_kind: str) -> tuple[str, str | None]:
+    """Kind and text of a cell; the text is None or empty if it has no value."""
+    kind, value = cell.get("t", "n"), cell.findtext(f"{NS}v")
+    if kind == "inlineStr":
+        held = cell.find(f"{NS}is")
+        return TEXT, None if held is None else _text(held)
+    if value is None or kind == "e":
+        return TEXT, None
+    if kind == "s":
+        return TEXT, shared[int(value)]
+    if kind == "b":
+        return TEXT, "1" if value.strip() in ("1", "true") else "0"
+    if kind == "n":
+        return (date_kind if int(cell.get("s", "0")) in date_styles else NUMBER), value
+    return TEXT, value
 
 
-def _sheet_rows(sheet: IO[bytes], shared: list[str], date_styles: set[int], epoch_1904: bool) -> dict[int, dict[int, str]]:
-    """Cells by row number and column of all rows that have any.
+def first_sheet_cells(data: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """Row (from 1), column (from 0), kind and text of every cell with a value, in sheet order.
 
-    The sheet is read as a stream: only the texts of its cells are kept, not its markup.
-    """
-    rows: dict[int, dict[int, str]] = {}
-    last = 0
-    for _, row in ET.iterparse(sheet):
-        if row.tag != f"{NS}row":
-            continue
-        last = r = int(row.get("r") or last + 1)
-        cells: dict[int, str] = {}
-        next_col = 0
-        for c in row.findall(f"{NS}c"):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
-            next_col = col + 1
-            t = c.get("t", "n")
-            v = c.find(f"{NS}v")
-            if t == "inlineStr":
-                is_ = c.find(f"{NS}is")
-                val = _text(is_) if is_ is not None else None
-            elif v is None or v.text is None:
-                val = None
-            elif t == "s":
-                val = shared[int(v.text)]
-            elif t == "b":
-                val = "1" if v.text.strip() in ("1", "true") else "0"
-            elif t in ("str", "e"):
-                val = v.text if t == "str" else None
-            elif int(c.get("s", "0")) in date_styles:
-                val = _serial_to_iso(v.text, epoch_1904)
-            else:
-                val = _number_text(v.text)
-            if val is not None and val != "":
-                cells[col] = val
-        if cells:
-            rows[r] = cells
-        row.clear()
-    return rows
-
-
-def read_first_sheet(data: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
-    """Header texts of row 1 and the data rows (sheet row number, cells).
-
-    Empty cells are None.  Interior empty rows are returned with all cells
-    None; trailing empty rows are dropped.
+    The sheet is read as a stream, so only one row of it is held at a time.
     """
     try:
         z = zipfile.ZipFile(io.BytesIO(data))
         sheet_path = _first_sheet_path(z)
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall(f"{NS}si")]
+            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall(f"{NS}si")]
         date_styles = _date_styles(z)
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        pr = wb.find(f"{NS}workbookPr")
-        epoch_1904 = pr is not None and pr.get("date1904") in ("1", "true")
+        properties = ET.fromstring(z.read("xl/workbook.xml")).find(f"{NS}workbookPr")
+        date_kind = DATE_1904 if properties is not None and properties.get("date1904") in ("1", "true") else DATE_1900
+        row_number = 0
         with z.open(sheet_path) as sheet:
-            rows = _sheet_rows(sheet, shared, date_styles, epoch_1904)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError) as e:
+            for _, row in ET.iterparse(sheet):
+                if row.tag != f"{NS}row":
+                    continue
+                row_number = int(row.get("r") or row_number + 1)
+                column = -1
+                for cell in row.findall(f"{NS}c"):
+                    place = _CELL_REF.match(cell.get("r") or "")
+                    column = _column_index(place[1]) if place else column + 1
+                    kind, value = _cell_value(cell, shared, date_styles, date_kind)
+                    if value:
+                        yield row_number, column, kind, value
+                row.clear()
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, IndexError, ValueError, NotImplementedError) as e:
         raise WorkbookError(str(e)) from e
 
-    header_cells = rows.pop(1, {})
-    width = max(header_cells) + 1 if header_cells else 0
-    headers = [header_cells.get(i, f"Unnamed: {i}") for i in range(width)]
-    out = []
-    if rows:
-        for r in range(2, max(rows) + 1):
-            cells = rows.get(r, {})
-            out.append((r, [cells.get(i) for i in range(width)]))
-    return headers, out
-
 
 def _xml_text(s: str) -> str:
     s = re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "", s)

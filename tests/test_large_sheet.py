@@ -6,12 +6,9 @@ from ledgerlens.sources import xlsx
 def test_sheet_with_over_half_a_gigabyte_of_markup():
     long_text = "x" * 32_000
     rows = [[number, *[long_text] * 17] for number in range(1_000)]
-    headers, read = xlsx.read_first_sheet(xlsx.write_sheet([f"h{i}" for i in range(18)], rows))
-    assert len(headers) == 18
-    assert [(at, cells[0]) for at, cells in read] == [(number + 2, str(number)) for number in range(1_000)]
-    assert all(cells[1:] == [long_text] * 17 for _, cells in read)
-
-
-def test_gaps_are_kept_and_trailing_empty_rows_dropped():
-    data = xlsx.write_sheet(["a", "b"], [["1", None], [None, None], ["3", "x"], [None, None]])
-    assert xlsx.read_first_sheet(data) == (["a", "b"], [(2, ["1", None]), (3, [None, None]), (4, ["3", "x"])])
+    cells = xlsx.first_sheet_cells(xlsx.write_sheet([f"h{i}" for i in range(18)], rows))
+    assert [next(cells)[3] for _ in range(18)] == [f"h{i}" for i in range(18)]
+    for at in range(1_000):
+        assert next(cells) == (at + 2, 0, xlsx.NUMBER, str(at))
+        assert all(next(cells)[3] == long_text for _ in range(17))
+    assert next(cells, None) is None

@@ -78,9 +78,12 @@ def test_xlsx_round_trip_keeps_text_and_row_numbers():
     # Made-up sheet: long account with leading zeros, Chinese text, a gap row.
     headers = ["银行账号", "备注", "金额"]
     data = xlsx.write_sheet(headers, [["00012345678901234567", "中文 & <备注>", 12.5], [None, None, None], ["1", "x", 3]])
-    got_headers, rows = xlsx.read_first_sheet(data)
-    assert got_headers == headers
-    assert rows == [(2, ["00012345678901234567", "中文 & <备注>", "12.5"]), (3, [None, None, None]), (4, ["1", "x", "3"])]
+    text, number = xlsx.TEXT, xlsx.NUMBER
+    assert list(xlsx.first_sheet_cells(data)) == [
+        *[(1, i, text, header) for i, header in enumerate(headers)],
+        (2, 0, text, "00012345678901234567"), (2, 1, text, "中文 & <备注>"), (2, 2, number, "12.5"),
+        (4, 0, text, "1"), (4, 1, text, "x"), (4, 2, number, "3"),
+    ]
 
 
 def test_workbook_jobs_round_trip(spark, small_dir):
@@ -90,6 +93,8 @@ def test_workbook_jobs_round_trip(spark, small_dir):
     manifest = workbooks.write_workbooks(rows, heads, out).collect()
     assert len({(m.batch_id, m.source_file) for m in manifest}) == heads.count()
     back_rows, back_heads = workbooks.ingest_workbooks(spark, out)
+    assert back_heads.where("not readable").isEmpty()
+    back_heads = back_heads.drop("readable")
     assert back_heads.exceptAll(heads.select(*back_heads.columns)).count() == 0
     keys = ["batch_id", "source_file", "source_row_num"]
     assert rows.select(*keys).distinct().exceptAll(back_rows.select(*keys)).count() == 0
