@@ -2,6 +2,11 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of tables, and returns the documents for the next one.
+
+Any column may hold nulls: a null text counts as empty, and documents without an
+id are told apart by their texts.  Repeated rows are treated alike until the
+near-duplicate stage, which keeps one of them.  Further columns pass through
+whatever their names are, up to the last stage.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -45,8 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     sizes = stored(docs.select("doc_id", "source", words.word_count("text").alias("size")), "mix_sizes")
-    taken = mixing.with_copies(docs, mixing.mix(sizes).select("doc_id", "source", "copies"))
-    return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    taken = mixing.with_copies(docs, mixing.mix(sizes).select("doc_id", "source", F.col("copies").alias("_times")))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
