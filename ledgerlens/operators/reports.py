@@ -34,11 +34,6 @@ def _distinct_rows(rows: DataFrame, *cols: str) -> DataFrame:
     return first_per_key(rows.select(*ROW_KEY, *cols, *order), ROW_KEY)
 
 
-def _with_row(issues: DataFrame, rows: DataFrame, *cols: str) -> DataFrame:
-    r = _distinct_rows(rows, *cols).withColumnRenamed("source_row_num", "row_num")
-    return issues.join(r, ["batch_id", "source_file", "row_num"], "left")
-
-
 def issue_details(issues: DataFrame) -> DataFrame:
     """Issues as a report with the masked account, date and type of the row
     that raised each one, as uploaded.  ``issues`` comes from the precheck

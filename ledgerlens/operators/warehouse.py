@@ -284,7 +284,7 @@ def load_dimensions(codes: DataFrame) -> DataFrame:
     audited = (
         tagged.withColumn("_code_n", F.count(F.lit(1)).over(by_code))
         .withColumn("_name_n", F.count(F.lit(1)).over(by_name))
-        .join(F.broadcast(l1_codes.withColumn("_known", F.lit(True))), F.col("parent_code") == F.col("_parent"), "left")
+        .join(l1_codes.withColumn("_known", F.lit(True)), F.col("parent_code") == F.col("_parent"), "left")
     )
     valid = (
         (F.col("_code_n") == 1)

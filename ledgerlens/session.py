@@ -6,6 +6,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +111,28 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Folders that the open removing_stored() blocks will delete, innermost last.
+_TO_REMOVE: list[list[str]] = []
+
+
+@contextmanager
+def removing_stored(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` saves within the block when it ends.
+
+    Results read those tables, so write a result before leaving the block::
+
+        with removing_stored(spark):
+            job(spark, folder).write.parquet(target)
+    """
+    _TO_REMOVE.append([])
+    try:
+        yield
+    finally:
+        for folder in _TO_REMOVE.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -116,6 +140,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     fetch only the columns they use.  The schema is passed on, so an empty result reads back as well.
     """
     path = new_run_dir(df.sparkSession, job)
+    if _TO_REMOVE:
+        _TO_REMOVE[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
