@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import precheck as P
 from ledgerlens.operators import reports as X
+from ledgerlens.schemas import CELL_COLUMNS, HEADER_SCHEMA, KEY4_NAMES, REQUIRED_HEADERS, UPLOAD_ROW_SCHEMA
 from ledgerlens.session import read_table
 from ledgerlens.sources import workbooks, xlsx
 from ledgerlens.streaming import precheck_stream
@@ -42,6 +44,26 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_reads_tables_of_one_or_many_files(spark):
+    # Ledger rows and headers made up for the test.
+    rows = spark.createDataFrame(
+        [(f"B{i}", "a.xlsx", 2, *[None] * len(CELL_COLUMNS)) for i in range(4)], UPLOAD_ROW_SCHEMA
+    )
+    heads = spark.createDataFrame([(f"B{i}", "a.xlsx", list(REQUIRED_HEADERS)) for i in range(4)], HEADER_SCHEMA)
+    folder = tempfile.mkdtemp(prefix="stream-tables-")
+    rows.repartition(3).write.parquet(os.path.join(folder, "upload_rows.parquet"))
+    one = os.path.join(folder, "one")
+    heads.coalesce(1).write.parquet(one)
+    written = next(f for f in os.listdir(one) if f.endswith(".parquet"))
+    shutil.copyfile(os.path.join(one, written), os.path.join(folder, "upload_headers.parquet"))
+    spark.createDataFrame([("1", "2", "3", "4")], ", ".join(f"{c} string" for c in KEY4_NAMES)).write.parquet(
+        os.path.join(folder, "account_whitelist.parquet")
+    )
+    got = precheck_stream.stream_upload_precheck(spark, folder)
+    want = P.precheck(rows, heads, read_table(spark, folder, "account_whitelist")).select(*got.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and not got.isEmpty()
+
+
 def test_percentiles_within_one_percent_of_rank(spark, sf_dir):
     fact = read_table(spark, sf_dir, "txn_fact")
     got = {(r.category_l2_code, r.currency): r for r in X.amount_percentiles(fact).collect()}
