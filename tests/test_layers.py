@@ -6,9 +6,10 @@ import json
 
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import warehouse as W
 from ledgerlens.plans import jobs
-from ledgerlens.schemas import CELL_COLUMNS, COLUMN_HEADERS
-from ledgerlens.session import read_table
+from ledgerlens.schemas import CELL_COLUMNS, COLUMN_HEADERS, HEADER_SCHEMA, UPLOAD_ROW_SCHEMA
+from ledgerlens.session import new_run_dir, read_table
 
 CELLS = ["currency", "biz_date", "bank_account", "expense_amt", "income_amt"]
 
@@ -42,6 +43,27 @@ def test_raw_payload_holds_every_header_and_cell(spark, small_dir):
                 assert payload[h] == r[c]
 
 
+def test_header_lists_take_few_files_and_the_last_landing_counts(spark):
+    # Rows and headers made up for the test.
+    names = [f"B{i:03}" for i in range(200)]
+    rows = spark.createDataFrame([(n, "a.xlsx", 2, *"x" * len(CELL_COLUMNS)) for n in names[:3]], UPLOAD_ROW_SCHEMA)
+    batches = spark.createDataFrame([(n, None) for n in names], "batch_id string, uploaded_at timestamp")
+
+    def headers(ids, *extra):
+        return spark.createDataFrame([(n, "a.xlsx", ["日期", "日期", *extra]) for n in ids], HEADER_SCHEMA)
+
+    root = new_run_dir(spark, "landings")
+    for heads in (headers(names), headers(names[:1], "币种")):
+        landed = rows.join(heads.select("batch_id"), "batch_id", "left_semi")
+        W.write_raw(W.land_raw(landed, heads, batches), heads, root)
+    assert len(spark.read.parquet(f"{root}/raw_headers").inputFiles()) < 50
+    assert W.read_raw_headers(spark, root).count() == len(names)
+    replayed = {r.batch_id: (r.sheet_headers, r.biz_date, r.currency) for r in W.replay_raw(spark, root, batches).collect()}
+    assert replayed == {
+        "B000": (["日期", "日期", "币种"], "x", "x"), "B001": (["日期", "日期"], "x", None), "B002": (["日期", "日期"], "x", None),
+    }
+
+
 def test_staging_is_repeatable(spark, small_dir):
     first = jobs.stage_batches(spark, small_dir)
     second = jobs.stage_batches(spark, small_dir)
