@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,36 +44,43 @@ DEFAULT_NULL_TOKENS = (
 # Data rows per written sheet (one header row on top).
 SHEET_DATA_ROWS = xlsx.MAX_SHEET_ROWS - 1
 
-_CELLS = "path string, row int, col int, kind string, value string"
-# Kind of the record that says that a file was read to its end.
-_READ = "read"
+_ROWS = "path string, row int, again boolean, cells array<struct<col: int, kind: string, value: string>>"
 
 
 def _decode_files(batches: Iterator) -> Iterator:
-    """Cells of (path, content) workbooks, and for each readable one a record without a cell."""
+    """Rows of (path, content) workbooks with their cells, and for each readable one a row 0.
+
+    Blank rows between others are given too.  ``again`` marks a row that does
+    not come after all earlier ones; it may continue one of them.
+    """
     import pyarrow as pa
 
-    names = ("path", "row", "col", "kind", "value")
+    cell = pa.struct([("col", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
+    schema = pa.schema([("path", pa.string()), ("row", pa.int32()), ("again", pa.bool_()), ("cells", pa.list_(cell))])
+
+    def table(rows):
+        return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), schema)], schema=schema)
+
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            cells = []
+            rows, last = [], 0
             try:
-                for cell in xlsx.first_sheet_cells(content.as_buffer()):
-                    cells.append((path, *cell))
-                    if len(cells) == 50_000:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*cells))), names=names).cast(_cell_schema())
-                        cells = []
-                cells.append((path, 0, 0, _READ, ""))
+                for number, cells in groupby(xlsx.first_sheet_cells(content.as_buffer()), itemgetter(0)):
+                    for at in range(last + 1, number):
+                        rows.append((path, at, False, []))
+                        if len(rows) == 1_000:
+                            yield table(rows)
+                            rows = []
+                    rows.append((path, number, number <= last, [found[1:] for found in cells]))
+                    last = max(last, number)
+                    if len(rows) >= 1_000:
+                        yield table(rows)
+                        rows = []
+                rows.append((path, 0, False, []))
             except xlsx.WorkbookError:
                 pass
-            if cells:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*cells))), names=names).cast(_cell_schema())
-
-
-def _cell_schema():
-    import pyarrow as pa
-
-    return pa.schema([("path", pa.string()), ("row", pa.int32()), ("col", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
+            if rows:
+                yield table(rows)
 
 
 def cell_text(kind: Column, value: Column) -> Column:
@@ -89,24 +98,27 @@ def cell_text(kind: Column, value: Column) -> Column:
 def read_workbooks(files: DataFrame, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
     """Ledger rows and header lists of workbooks, from their ``path`` and binary ``content``.
 
-    Tasks only take the cells out of the files.  Rows have path, source_row_num
+    Tasks only take the rows of cells out of the files.  Rows have path, source_row_num
     and the fourteen cells as text, null where a cell is empty or a null token;
     blank rows between others are kept.  Of repeated headers the first counts.
     There is one header record per file: path, ``readable`` and sheet_headers,
     where a blank header is called ``Unnamed`` and its place, and an unreadable
     file has none.
     """
-    decoded = stored(files.select("path", "content").mapInArrow(_decode_files, _CELLS), "workbook_cells")
-    complete = decoded.where(F.col("kind") == _READ).select("path").distinct()
-    # A damaged file may have given some cells before it broke off.
-    cells = decoded.where(F.col("row") > 0).join(complete, "path", "left_semi")
-    cells = cells.select("path", "row", "col", cell_text(F.col("kind"), F.col("value")).alias("value"))
+    texts = F.transform("cells", lambda c: F.struct(c["col"].alias("col"), cell_text(c["kind"], c["value"]).alias("value")))
+    decoded = stored(files.select("path", "content").mapInArrow(_decode_files, _ROWS).withColumn("cells", texts), "workbook_rows_read")
+    complete = decoded.where("row = 0").select("path")
+    # A damaged file may have given some rows before it broke off.
+    read = decoded.where("row > 0").join(complete, "path", "left_semi")
+    split = decoded.where("again").select("path").distinct()
+    joined = read.join(split, "path", "left_semi").groupBy("path", "row").agg(F.flatten(F.collect_list("cells")).alias("cells"))
+    read = read.join(split, "path", "left_anti").select("path", "row", "cells").unionByName(joined)
 
-    named = cells.where("row = 1").groupBy("path").agg(F.max("col").alias("last"), F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("names"))
     listed = F.transform(
-        F.sequence(F.lit(0), F.col("last")), lambda at: F.coalesce(F.col("names")[at], F.concat(F.lit("Unnamed: "), at.cast("string")))
+        F.sequence(F.lit(0), F.array_max("cells.col")),
+        lambda at: F.coalesce(F.map_from_entries("cells")[at], F.concat(F.lit("Unnamed: "), at.cast("string"))),
     )
-    named = named.select("path", listed.alias("sheet_headers"))
+    named = read.where("row = 1 and size(cells) > 0").select("path", listed.alias("sheet_headers"))
     headers = (
         files.select("path")
         .join(complete.withColumn("readable", F.lit(True)), "path", "left")
@@ -114,15 +126,15 @@ def read_workbooks(files: DataFrame, null_tokens: Iterable[str] = DEFAULT_NULL_T
         .select("path", F.coalesce("readable", F.lit(False)).alias("readable"), F.coalesce("sheet_headers", F.array().cast("array<string>")).alias("sheet_headers"))
     )
 
-    fields = named.select("path", F.posexplode("sheet_headers").alias("col", "header")).where(F.col("header").isin(*HEADER_COLUMNS))
-    fields = fields.groupBy("path", "header").agg(F.min("col").alias("col"))
-    body = cells.where("row > 1")
-    known = F.when(~F.col("value").isin(*null_tokens), F.col("value"))
-    filled = body.join(fields, ["path", "col"]).groupBy("path", "row").agg(
-        *[F.max(F.when(F.col("header") == header, known)).alias(column) for header, column in HEADER_COLUMNS.items()]
-    )
-    every = body.groupBy("path").agg(F.max("row").alias("_last")).select("path", F.explode(F.sequence(F.lit(2), F.col("_last"))).alias("row"))
-    rows = every.join(filled, ["path", "row"], "left").withColumnRenamed("row", "source_row_num")
+    def cell(header: str) -> Column:
+        """The cell under the first such header."""
+        place = F.array_position("sheet_headers", header) - 1
+        found = F.transform(F.filter("cells", lambda c: c["col"] == place), lambda c: c["value"])
+        return F.array_max(F.filter(found, lambda text: ~text.isin(*null_tokens)))
+
+    # Rows keep their cells together, so only rows meet the headers, and once.
+    rows = read.where("row > 1").join(named, "path", "left").withColumnRenamed("row", "source_row_num")
+    rows = rows.select("path", "source_row_num", *[cell(header).alias(column) for header, column in HEADER_COLUMNS.items()])
     return rows.select("path", "source_row_num", *CELL_COLUMNS), headers
 
 

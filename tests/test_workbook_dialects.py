@@ -117,3 +117,13 @@ def test_folder_is_checked_file_by_file(spark):
     with open(reports["bad.xlsx"], "rb") as file:
         cells = [value for row, column, _, value in xlsx.first_sheet_cells(file.read()) if column == 2 and row > 1]
     assert cells == ["DATE_REQUIRED", "CURRENCY_ENUM"]
+
+
+def test_rows_stay_whole_and_split_rows_are_joined(spark):
+    wide = workbook(header_row(["日期", "备注"]) + '<row r="4"><c r="A4" t="str"><v>x</v></c><c r="B4" t="str"><v>y</v></c></row>'
+                    '<row r="3"><c r="A3" t="str"><v>z</v></c></row><row r="4"><c r="B4" t="str"><v>a</v></c></row>')
+    files = spark.createDataFrame([("wide.xlsx", wide)], "path string, content binary")
+    # One record for each row of cells, blank ones included, and one for the end.
+    assert files.mapInArrow(workbooks._decode_files, workbooks._ROWS).count() == 7
+    _, rows, _ = read(spark, {"wide.xlsx": wide})
+    assert rows == {"wide.xlsx": [(2, {}), (3, {"biz_date": "z"}), (4, {"biz_date": "x", "remark": "y"})]}
