@@ -21,6 +21,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,6 @@ def _decode_files(batches: Iterator) -> Iterator:
     Blank rows between others are given too.  ``again`` marks a row that does
     not come after all earlier ones; it may continue one of them.
     """
-    import pyarrow as pa
-
     cell = pa.struct([("col", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
     schema = pa.schema([("path", pa.string()), ("row", pa.int32()), ("again", pa.bool_()), ("cells", pa.list_(cell))])
 
@@ -298,19 +297,17 @@ def export_issue_reports(issues: DataFrame, files: DataFrame, out_dir: str) -> D
     )
     data = parts.join(keyed, ["batch_id", "source_file", "_part"], "left")
 
-    def write(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        batch_id, source_file, part = key
-        pdf = pdf[pdf["issue_seq"].notna()].sort_values("issue_seq")
-        rows = [
-            [int(r.row_num), r.level, r.rule_id, r.field_name, r.message, r.suggestion]
-            for r in pdf.itertuples(index=False)
-        ]
-        path = os.path.join(out_dir, f"batch_id={batch_id}", _part_name(source_file, int(part)))
+    def write(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        batch_id, source_file, part = (k.as_py() for k in key)
+        found = table.select(["issue_seq", *REPORT_COLUMNS]).sort_by("issue_seq")
+        # A file without issues comes with one row of nulls.
+        rows = [list(row) for seq, *row in zip(*(column.to_pylist() for column in found.columns)) if seq is not None]
+        path = os.path.join(out_dir, f"batch_id={batch_id}", _part_name(source_file, part))
         write_bytes(path, xlsx.write_sheet(list(REPORT_COLUMNS), rows))
-        return pd.DataFrame([{"batch_id": batch_id, "source_file": source_file, "part": int(part), "path": path, "rows": len(rows)}])
+        return pa.table({"batch_id": [batch_id], "source_file": [source_file], "part": pa.array([part], pa.int32()), "path": [path], "rows": [len(rows)]})
 
     cols = ["batch_id", "source_file", "_part", *[c for c in ISSUE_COLUMNS if c not in ("batch_id", "source_file")]]
-    return data.select(*cols).groupBy("batch_id", "source_file", "_part").applyInPandas(write, _MANIFEST)
+    return data.select(*cols).groupBy("batch_id", "source_file", "_part").applyInArrow(write, _MANIFEST)
 
 
 def export_issue_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
