@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import ledgerlens
+from ledgerlens.operators.distributed import join_small
 from ledgerlens.operators.precheck import precheck
 from ledgerlens.schemas import CELL_COLUMNS, COLUMN_HEADERS, HEADER_COLUMNS, ISSUE_COLUMNS, REQUIRED_HEADERS
 from ledgerlens.session import new_run_dir, read_table, stored
@@ -45,6 +46,9 @@ DEFAULT_NULL_TOKENS = (
 # Data rows per written sheet (one header row on top).
 SHEET_DATA_ROWS = xlsx.MAX_SHEET_ROWS - 1
 
+# Header places of at most so many workbooks are broadcast to their rows.
+BROADCAST_MAX_FILES = 500_000
+
 _ROWS = "path string, row int, again boolean, cells array<struct<col: int, kind: string, value: string>>"
 
 
@@ -52,7 +56,8 @@ def _decode_files(batches: Iterator) -> Iterator:
     """Rows of (path, content) workbooks with their cells, and for each readable one a row 0.
 
     Blank rows between others are given too.  ``again`` marks a row that does
-    not come after all earlier ones; it may continue one of them.
+    not come after all earlier ones and may continue one of them, and the row 0
+    of a file with such rows.
     """
     cell = pa.struct([("col", pa.int32()), ("kind", pa.string()), ("value", pa.string())])
     schema = pa.schema([("path", pa.string()), ("row", pa.int32()), ("again", pa.bool_()), ("cells", pa.list_(cell))])
@@ -62,7 +67,7 @@ def _decode_files(batches: Iterator) -> Iterator:
 
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            rows, last = [], 0
+            rows, last, split = [], 0, False
             try:
                 for number, cells in groupby(xlsx.first_sheet_cells(content.as_buffer()), itemgetter(0)):
                     for at in range(last + 1, number):
@@ -71,11 +76,11 @@ def _decode_files(batches: Iterator) -> Iterator:
                             yield table(rows)
                             rows = []
                     rows.append((path, number, number <= last, [found[1:] for found in cells]))
-                    last = max(last, number)
+                    last, split = max(last, number), split or number <= last
                     if len(rows) >= 1_000:
                         yield table(rows)
                         rows = []
-                rows.append((path, 0, False, []))
+                rows.append((path, 0, split, []))
             except xlsx.WorkbookError:
                 pass
             if rows:
@@ -105,35 +110,38 @@ def read_workbooks(files: DataFrame, null_tokens: Iterable[str] = DEFAULT_NULL_T
     file has none.
     """
     texts = F.transform("cells", lambda c: F.struct(c["col"].alias("col"), cell_text(c["kind"], c["value"]).alias("value")))
-    decoded = stored(files.select("path", "content").mapInArrow(_decode_files, _ROWS).withColumn("cells", texts), "workbook_rows_read")
-    complete = decoded.where("row = 0").select("path")
-    # A damaged file may have given some rows before it broke off.
-    read = decoded.where("row > 0").join(complete, "path", "left_semi")
-    split = decoded.where("again").select("path").distinct()
-    joined = read.join(split, "path", "left_semi").groupBy("path", "row").agg(F.flatten(F.collect_list("cells")).alias("cells"))
-    read = read.join(split, "path", "left_anti").select("path", "row", "cells").unionByName(joined)
-
+    decoded = files.select("path", "content").mapInArrow(_decode_files, _ROWS).withColumn("cells", texts)
+    # Spark reads the largest files first and together, so without dealing rows out anew few tasks would get most of them.
+    decoded = stored(decoded.hint("rebalance", "path"), "workbook_rows_read")
+    first = decoded.where("row < 2").groupBy("path").agg(
+        F.flatten(F.collect_list(F.when(F.col("row") == 1, F.col("cells")))).alias("cells"),
+        F.bool_or(F.col("row") == 0).alias("readable"),
+        F.bool_or((F.col("row") == 0) & F.col("again")).alias("split"),
+    )
     listed = F.transform(
         F.sequence(F.lit(0), F.array_max("cells.col")),
         lambda at: F.coalesce(F.map_from_entries("cells")[at], F.concat(F.lit("Unnamed: "), at.cast("string"))),
     )
-    named = read.where("row = 1 and size(cells) > 0").select("path", listed.alias("sheet_headers"))
-    headers = (
-        files.select("path")
-        .join(complete.withColumn("readable", F.lit(True)), "path", "left")
-        .join(named, "path", "left")
-        .select("path", F.coalesce("readable", F.lit(False)).alias("readable"), F.coalesce("sheet_headers", F.array().cast("array<string>")).alias("sheet_headers"))
+    # A damaged file may have given some rows before it broke off.
+    named = first.where("readable").select("path", "readable", "split", F.coalesce(listed, F.array().cast("array<string>")).alias("sheet_headers"))
+    named = stored(named, "workbook_headers_read")
+    headers = files.select("path").join(named, "path", "left").select(
+        "path", F.coalesce("readable", F.lit(False)).alias("readable"), F.coalesce("sheet_headers", F.array().cast("array<string>")).alias("sheet_headers")
     )
 
-    def cell(header: str) -> Column:
-        """The cell under the first such header."""
-        place = F.array_position("sheet_headers", header) - 1
-        found = F.transform(F.filter("cells", lambda c: c["col"] == place), lambda c: c["value"])
-        return F.array_max(F.filter(found, lambda text: ~text.isin(*null_tokens)))
+    # Where each column's header comes first in the file, or -1.
+    places = F.array(*[(F.array_position("sheet_headers", header) - 1).cast("int") for header in HEADER_COLUMNS])
+    read = join_small(decoded.where("row > 1"), named.select("path", "split", places.alias("places")), ["path"], "inner", max_rows=BROADCAST_MAX_FILES)
+    joined = read.where("split").groupBy("path", "row").agg(F.flatten(F.collect_list("cells")).alias("cells"), F.first("places").alias("places"))
+    read = read.where("not split").select("path", "row", "cells", "places").unionByName(joined)
+    filled = F.filter("cells", lambda c: ~c["value"].isin(*null_tokens))
 
-    # Rows keep their cells together, so only rows meet the headers, and once.
-    rows = read.where("row > 1").join(named, "path", "left").withColumnRenamed("row", "source_row_num")
-    rows = rows.select("path", "source_row_num", *[cell(header).alias(column) for header, column in HEADER_COLUMNS.items()])
+    def cell(at: int) -> Column:
+        return F.array_max(F.transform(F.filter("cells", lambda c: c["col"] == F.col("places")[at]), lambda c: c["value"]))
+
+    rows = read.withColumn("cells", filled).select(
+        "path", F.col("row").alias("source_row_num"), *[cell(at).alias(column) for at, column in enumerate(HEADER_COLUMNS.values())]
+    )
     return rows.select("path", "source_row_num", *CELL_COLUMNS), headers
 
 
@@ -290,24 +298,23 @@ def export_issue_reports(issues: DataFrame, files: DataFrame, out_dir: str) -> D
     issues per part.
     """
     keyed = issues.withColumn("_part", F.floor((F.col("issue_seq") - 1) / SHEET_DATA_ROWS).cast("int"))
-    parts = (
-        keyed.select("batch_id", "source_file", "_part")
-        .unionByName(files.select("batch_id", "source_file").withColumn("_part", F.lit(0)))
-        .distinct()
-    )
-    data = parts.join(keyed, ["batch_id", "source_file", "_part"], "left")
+    # Every file comes with one row of nulls, so that it gets a report without issues as well.
+    listed = files.select("batch_id", "source_file", F.lit(0).alias("_part"))
+    data = keyed.unionByName(listed, allowMissingColumns=True)
 
     def write(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         batch_id, source_file, part = (k.as_py() for k in key)
         found = table.select(["issue_seq", *REPORT_COLUMNS]).sort_by("issue_seq")
-        # A file without issues comes with one row of nulls.
         rows = [list(row) for seq, *row in zip(*(column.to_pylist() for column in found.columns)) if seq is not None]
         path = os.path.join(out_dir, f"batch_id={batch_id}", _part_name(source_file, part))
         write_bytes(path, xlsx.write_sheet(list(REPORT_COLUMNS), rows))
         return pa.table({"batch_id": [batch_id], "source_file": [source_file], "part": pa.array([part], pa.int32()), "path": [path], "rows": [len(rows)]})
 
-    cols = ["batch_id", "source_file", "_part", *[c for c in ISSUE_COLUMNS if c not in ("batch_id", "source_file")]]
-    return data.select(*cols).groupBy("batch_id", "source_file", "_part").applyInArrow(write, _MANIFEST)
+    key = ["batch_id", "source_file", "_part"]
+    data = data.select(*key, *[c for c in ISSUE_COLUMNS if c not in key])
+    # Writing a file takes much longer than reading its issues, so few bytes must not mean few tasks.
+    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return data.repartition(tasks, *key).groupBy(*key).applyInArrow(write, _MANIFEST)
 
 
 def export_issue_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from ledgerlens.schemas import REQUIRED_HEADERS
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources import workbooks, xlsx
@@ -127,3 +129,37 @@ def test_rows_stay_whole_and_split_rows_are_joined(spark):
     assert files.mapInArrow(workbooks._decode_files, workbooks._ROWS).count() == 7
     _, rows, _ = read(spark, {"wide.xlsx": wide})
     assert rows == {"wide.xlsx": [(2, {}), (3, {"biz_date": "z"}), (4, {"biz_date": "x", "remark": "y"})]}
+
+
+def test_large_workbooks_are_dealt_out_evenly(spark):
+    def lines(many):
+        return "".join(f'<row r="{at}"><c r="A{at}"><v>{at}</v></c></row>' for at in range(2, many + 2))
+
+    large, small = (workbook(header_row(["支出金额"]) + lines(many)) for many in (400, 1))
+    # The source reads large files first, so they come out of one task.
+    names = [(f"{at:02}.xlsx", large if at < 16 else small) for at in range(64)]
+    files = spark.createDataFrame(spark.sparkContext.parallelize(names, 4), "path string, content binary")
+    # One task for every stored file, however small.
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.files.maxPartitionBytes": "1k",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows, _ = workbooks.read_workbooks(files)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(sizes) == 16 * 400 + 48
+    assert max(sizes) < sum(sizes) * 0.6
+
+
+def test_reports_of_few_issues_are_written_by_many_tasks(spark):
+    files = spark.range(64).select(F.lit("b").alias("batch_id"), F.concat("id", F.lit(".xlsx")).alias("source_file"))
+    issues = spark.createDataFrame([], "batch_id string, source_file string, issue_seq int, row_num int, level string, rule_id string, field_name string, message string, suggestion string")
+    written = workbooks.export_issue_reports(issues, files, new_run_dir(spark, "reports")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.source_file for r in written) == sorted(f"{at}.xlsx" for at in range(64))
+    assert {r.rows for r in written} == {0} and len({r.task for r in written}) > 1
