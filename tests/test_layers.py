@@ -71,3 +71,25 @@ def test_staging_is_repeatable(spark, small_dir):
     assert first.exceptAll(second).count() == 0
     assert first.filter(F.col("uploaded_at").isNull()).count() == read_table(spark, small_dir, "upload_rows").join(
         read_table(spark, small_dir, "upload_batches"), "batch_id", "left_anti").count()
+
+
+def test_many_staged_batches_are_listed_in_few_tasks(spark, tmp_path):
+    # Rows made up for the test.
+    names = [f"B{i:03}" for i in range(200)]
+    rows = spark.createDataFrame([(n, "a.xlsx", 2, *"x" * len(CELL_COLUMNS)) for n in names], UPLOAD_ROW_SCHEMA)
+    rows.write.parquet(f"{tmp_path}/upload_rows.parquet")
+    batches = spark.createDataFrame([(n, None) for n in names], "batch_id string, uploaded_at timestamp")
+    batches.write.parquet(f"{tmp_path}/upload_batches.parquet")
+    setting = spark.conf.get(W.LISTING_TASKS)
+
+    context = spark.sparkContext
+    context.setJobGroup("staging", "stage many batches")
+    try:
+        staged = jobs.stage_batches(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("staging") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < len(names)
+    assert sorted(r.batch_id for r in staged.select("batch_id").collect()) == names
+    assert spark.conf.get(W.LISTING_TASKS) == setting
