@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import warehouse as W
@@ -64,6 +65,24 @@ def test_header_lists_take_few_files_and_the_last_landing_counts(spark):
     }
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_payloads_are_made_after_rows_are_dealt_out_by_batch(spark, small_dir, monkeypatch, small):
+    monkeypatch.setattr(W, "fits_broadcast", lambda df: small)
+    rows, heads, batches = (read_table(spark, small_dir, n) for n in ("upload_rows", "upload_headers", "upload_batches"))
+    raw = W.land_raw(rows, heads, batches)
+    # The plan lists the last step first.
+    plan = raw._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS raw_payload") < plan.index("RepartitionByExpression")
+    assert (plan.index("Join") < plan.index("RepartitionByExpression")) == small
+
+    root = new_run_dir(spark, "landings")
+    W.write_raw(raw, heads, root)
+    landed = spark.read.parquet(f"{root}/raw_rows")
+    assert landed.count() == rows.count()
+    # A batch lies in one file, or in two where a range ends within it.
+    assert len(landed.inputFiles()) < rows.select("batch_id").distinct().count() + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_staging_is_repeatable(spark, small_dir):
     first = jobs.stage_batches(spark, small_dir)
     second = jobs.stage_batches(spark, small_dir)
