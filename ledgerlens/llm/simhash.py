op1_near_duplicate_documents: send fingerprints to their shards in few frames

Symptom: Dealing fingerprints to the leaves of the vantage-point trees took far longer than finding the leaves.
Evidence: Each of some 760 leaves gave a data frame of its own for every batch. The split itself took 0.4 s for 236,000 fingerprints, but its stage 12 task seconds.
Fix: The leaves of a tree go out as one frame for each batch.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 349 -> 308 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6834 -> 1986 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 388 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 278 -> 229 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -130,8 +130,10 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         for batch in batches:
             points = batch["fingerprint"].to_numpy(np.int64).view(np.uint64)
             for number, (mask, tree) in enumerate(zip(masks, trees)):
-                for name, part in leaves(tree, points, mask, reach):
-                    yield pd.DataFrame({"slice": number, "leaf": str(name), "fingerprint": part.view(np.int64)})
+                # One frame for all leaves, as each frame sent to Spark has a cost of its own.
+                names, parts = zip(*leaves(tree, points, mask, reach))
+                leaf = np.repeat(np.array([str(name) for name in names], object), [len(part) for part in parts])
+                yield pd.DataFrame({"slice": number, "leaf": leaf, "fingerprint": np.concatenate(parts).view(np.int64)})
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         points, mask = np.sort(shard["fingerprint"].to_numpy(np.int64)).view(np.uint64), masks[shard["slice"].iloc[0]]
