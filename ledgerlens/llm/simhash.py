op1_near_duplicate_documents: rule out lone fingerprints in blocks

Symptom: Comparing the fingerprints of a shard was the second largest cost of finding near-duplicates.
Evidence: Each fingerprint was compared with the rest of its leaf in a Python step of its own, although only some 2 % have another one near. On 31 shards of the large input this took 1.3 s.
Fix: Fingerprints without a near one are now ruled out in blocks of at most 262,144 pairs. Only the others are searched for groups, as before. Those already known to have company are not compared again, so a crowded shard stays cheap.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 349 -> 308 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6834 -> 1986 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 388 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 278 -> 229 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -33,6 +33,8 @@ BITS = 64
 SEED = 42
 # Fingerprints that are compared directly; larger sets are split again.
 SHARD_SIZE = 4096
+# Pairs of fingerprints that are compared in one step, which bounds its memory.
+COMPARED_AT_ONCE = 1 << 18
 # The upper tree is drawn from one fingerprint in so many, and from no more than this.
 SAMPLE_EVERY = 16
 SAMPLE_MOST = 65_536
@@ -97,8 +99,24 @@ def leaves(tree, points: np.ndarray, mask: int, reach: int, name: int = 1) -> It
     yield from leaves(far, points[away > cut], mask, reach, 2 * name + 1)
 
 
+def accompanied(points: np.ndarray, max_bits: int) -> np.ndarray:
+    """The points that have another one within ``max_bits`` bits."""
+    found = np.zeros(len(points), bool)
+    rows = max(1, COMPARED_AT_ONCE // max(1, len(points)))
+    for start in range(0, len(points), rows):
+        # Points already found are left out, so a large set of near points costs little.
+        some = start + np.flatnonzero(~found[start : start + rows])
+        near = np.bitwise_count(points[some, None] ^ points) <= max_bits
+        near[np.arange(len(some)), some] = False
+        found |= near.any(axis=0)
+        found[some] |= near.any(axis=1)
+    return points[found]
+
+
 def groups(points: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
     """Sets of two or more points that links of at most ``max_bits`` bits connect."""
+    # Most points have no other near them.
+    points = accompanied(points, max_bits)
     while len(points):
         group, waiting, points = [], [points[:1]], points[1:]
         while waiting:
